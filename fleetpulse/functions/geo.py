@@ -76,6 +76,24 @@ def _edge_angle(p, e: Column) -> Column:
     return F.when(within, to_circle).otherwise(F.least(_angle_to(p, e, "a"), _angle_to(p, e, "b")))
 
 
+def _sql_double(v: float) -> str:
+    return f"{float(v)!r}D"
+
+
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def boxes_literal_sql(boxes: Sequence[tuple[str, float, float, float, float]]) -> str:
+    """The boxes and their edge constants as one SQL array literal (built in a single call)."""
+    items = []
+    for name, w, s, e, n in boxes:
+        edges = ["named_struct(" + ", ".join(f"'{k}', {_sql_double(v)}" for k, v in edge.items()) + ")"
+                 for edge in box_constants(w, s, e, n)]
+        items.append(f"named_struct('city', {_sql_string(name)}, 'edges', array({', '.join(edges)}))")
+    return f"array({', '.join(items)})"
+
+
 def nearest_box(lat: Column, lng: Column,
                 boxes: Sequence[tuple[str, float, float, float, float]]) -> Column:
     """Struct (distance_m, city) of the nearest box; ties go to the least name; NULL without a point.
@@ -86,11 +104,8 @@ def nearest_box(lat: Column, lng: Column,
     """
     if not boxes:
         return F.lit(None).cast("struct<distance_m: double, city: string>")
-    lits = []
-    for name, w, s, e, n in boxes:
-        edges = [F.struct(*[F.lit(float(v)).alias(k) for k, v in edge.items()]) for edge in box_constants(w, s, e, n)]
-        lits.append(F.struct(F.lit(name).alias("city"), F.array(*edges).alias("edges")))
     p = unit_vector(lat, lng)
+    box_array = F.expr(boxes_literal_sql(boxes))
 
     def measure(box: Column) -> Column:
         inside = F.forall(box["edges"], lambda e: _dot_col(p, e, "n") >= 0)
@@ -98,5 +113,5 @@ def nearest_box(lat: Column, lng: Column,
         dist = F.when(inside, F.lit(0.0)).otherwise(angle * F.lit(EARTH_RADIUS_M))
         return F.struct(dist.alias("distance_m"), box["city"].alias("city"))
 
-    best = F.array_min(F.transform(F.array(*lits), measure))
+    best = F.array_min(F.transform(box_array, measure))
     return F.when(lat.isNotNull() & lng.isNotNull(), best)

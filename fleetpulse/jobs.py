@@ -272,3 +272,133 @@ def null_time_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_scoped_boardings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.count_scoped_boardings(Tables(spark, tables_dir), ModelConfig())
+
+
+# ---------------------------------------------------------------- change rows and loads
+
+from pyspark.sql import functions as F  # noqa: E402  (kept beside the jobs that use it)
+
+from fleetpulse.config import epoch_ms  # noqa: E402
+from fleetpulse.sources import change_log, coerce, layout, warehouse  # noqa: E402
+
+# The incremental load used by the load jobs: everything up to the cut-off, then the changes
+# after it, as the tables stood at one shared snapshot instant.
+LOAD_SINCE = datetime(2023, 10, 1)
+LOAD_AS_OF = datetime(2024, 3, 1)
+SNAPSHOT_AT = datetime(2023, 10, 1)
+CHANGES_AFTER = datetime(2024, 1, 15)
+
+
+def snapshot_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services as they stood at the snapshot instant, flags unchanged, stamp kept."""
+    snap = change_log.snapshot_as_of(change_log.read_changes(spark, tables_dir, "services"), "id",
+                                     epoch_ms(SNAPSHOT_AT))
+    return snap
+
+
+def changed_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stop-visit change row stamped after the cut-off (all versions kept)."""
+    return change_log.changed_since(change_log.read_changes(spark, tables_dir, "ontime"), epoch_ms(CHANGES_AFTER))
+
+
+def changed_since_any(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services to reload because the service or one of its assignations changed after the cut-off."""
+    t = epoch_ms(CHANGES_AFTER)
+    svc = change_log.with_flat_stamp(change_log.read_changes(spark, tables_dir, "services"))
+    sa = change_log.with_flat_stamp(change_log.read_changes(spark, tables_dir, "service_assignation"))
+    s = svc.groupBy(F.col("id").alias("service_id")).agg(
+        F.max("source_timestamp").alias("service_changed_at"))
+    a = sa.filter(F.col("service_id").isNotNull()).groupBy("service_id").agg(
+        F.max("source_timestamp").alias("assignation_changed_at"))
+    j = s.join(a, "service_id", "left")
+    return j.filter((F.col("service_changed_at") > t) | F.coalesce(F.col("assignation_changed_at") > t, F.lit(False)))
+
+
+def _load(table: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return warehouse.two_run_load(spark, tables_dir, table, epoch_ms(LOAD_SINCE), epoch_ms(LOAD_AS_OF))
+    job.__name__ = f"load_{table}"
+    job.__doc__ = f"Two-run incremental load of the {table} warehouse table."
+    return job
+
+
+def load_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("countries")(spark, tables_dir)
+
+
+def load_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("sites")(spark, tables_dir)
+
+
+def load_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("routes")(spark, tables_dir)
+
+
+def load_route_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("route_stops")(spark, tables_dir)
+
+
+def load_track_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("track_stops")(spark, tables_dir)
+
+
+def load_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("services")(spark, tables_dir)
+
+
+def load_service_assignation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("service_assignation")(spark, tables_dir)
+
+
+def load_traffic_control_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("traffic_control_incidents")(spark, tables_dir)
+
+
+def load_ontime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("ontime")(spark, tables_dir)
+
+
+def load_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("bookings")(spark, tables_dir)
+
+
+def load_ticket_consumptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load("ticket_consumptions")(spark, tables_dir)
+
+
+def warehouse_load_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eleven tables loaded in order with one shared snapshot instant; rows per table."""
+    return warehouse.warehouse_load(spark, tables_dir, epoch_ms(LOAD_SINCE), epoch_ms(LOAD_AS_OF))
+
+
+ONTIME_NUMBER_TEXTS = ["arrivallat", "arrivallng", "arrivaldistance", "departurelat", "departurelng",
+                       "departuredistance"]
+
+
+def schema_coerce_ontime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a typed copy of current stop visits and report per column what failed to convert."""
+    cur = Tables(spark, tables_dir).current("ontime")
+    path = new_run_dir(spark, "ontime_typed")
+    coerce.coerce_numbers(cur, ONTIME_NUMBER_TEXTS).write.mode("errorifexists").parquet(path)
+    return coerce.coercion_report(cur, ONTIME_NUMBER_TEXTS)
+
+
+def partitioned_services_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write current services partitioned by service day, then count services per day read back."""
+    path = new_run_dir(spark, "services_by_day")
+    layout.write_partitioned_by_day(Tables(spark, tables_dir).current("services"), "timestamp", path)
+    back = spark.read.parquet(path)
+    return back.groupBy("service_date").agg(F.count(F.lit(1)).alias("services"))
+
+
+def clustered_ontime_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write current stop visits clustered by service and id, then summarise each service read back."""
+    path = new_run_dir(spark, "ontime_by_service")
+    layout.write_clustered(Tables(spark, tables_dir).current("ontime"), ["service_id", "id"], path)
+    back = spark.read.parquet(path)
+    return back.groupBy("service_id").agg(F.count(F.lit(1)).alias("visits"), F.min("id").alias("first_visit_id"),
+                                          F.max("id").alias("last_visit_id"))
+
+
+def booking_fallback_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.booking_fallback_lookup(Tables(spark, tables_dir))

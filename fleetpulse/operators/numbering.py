@@ -4,7 +4,8 @@
 rows are range-partitioned on the ordering keys and sorted within each partition, then
 checkpointed so that partition contents are fixed.  One small aggregate counts rows per
 partition; their running sums (one number per partition) give each partition's offset, and
-`monotonically_increasing_id` supplies the position inside the partition.
+`monotonically_increasing_id` supplies the position inside the partition.  The offsets are
+one number per partition, so what reaches the driver is bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -14,19 +15,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.session import shared_root
+from pyspark import StorageLevel
+
+from fleetpulse.session import new_run_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its lower 33 bits
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
-    """Number rows 1..N without gaps in the given order (ties broken arbitrarily but stably)."""
+    """Number rows 1..N without gaps in the given order (ties broken arbitrarily but stably).
+
+    The input is first written to the shared folder so that every later pass reads the same
+    rows; the range-partitioned layout is persisted while it is checkpointed, so the shuffle
+    runs once.
+    """
     spark = df.sparkSession
-    shared_root(spark)
+    staged_path = new_run_dir(spark, "numbering-input")
+    df.write.mode("errorifexists").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    counts = (laid_out.groupBy(F.spark_partition_id().alias("pid")).count().collect())
+    laid = staged.repartitionByRange(n, *order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    laid_out = laid.checkpoint(eager=True)
+    laid.unpersist()
+    counts = laid_out.groupBy(F.spark_partition_id().alias("pid")).count().collect()
     per_pid = {int(r["pid"]): int(r["count"]) for r in counts}
     offsets, running = [], 0
     for pid in range(laid_out.rdd.getNumPartitions()):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import ModelConfig
 from fleetpulse.functions.columns import (at_seconds_of_day, contains_code, indicator, minute_diff)
 from fleetpulse.functions.geo import nearest_box
+from fleetpulse.operators.intervals import interval_join
 from fleetpulse.operators.numbering import global_row_number
 from fleetpulse.sources.tables import Tables
 
@@ -112,32 +113,18 @@ def passenger_list(t: Tables, cfg: ModelConfig, number_rows: bool = True) -> Dat
     One row per (booking, service) with start <= service timestamp <= end, times each error-free
     boarding of that booking on that service (one row with NULL boarding columns if none).  The
     booking-to-service range join is bucketed by calendar month, so a hot route is split into
-    one join key per month instead of pairing all its bookings with all its services.
+    one join key per month instead of pairing all its bookings with all its services
+    (see `operators.intervals`).
     """
     svc = scoped_services(t, cfg, ["id", "route_id", "timestamp", "status"], cfg.past_statuses)
     svc = svc.join(excluded_services(t, cfg), svc["id"] == F.col("service_id"), "left_anti")
-    svc = svc.select(F.col("id").alias("service_id"), F.col("route_id").alias("s_route_id"),
-                     F.col("timestamp").alias("service_ts"), F.col("status").alias("service_status"),
-                     F.trunc(F.to_date("timestamp"), "month").alias("bucket"))
-    span = svc.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).collect()[0]
+    svc = svc.select(F.col("id").alias("service_id"), "route_id", F.col("timestamp").alias("service_ts"),
+                     F.col("status").alias("service_status"))
     bookings = t.current("bookings", ["route_id", "route_stop_id", "status", "start_timestamp", "end_timestamp"])
-    bookings = bookings.filter(F.col("route_id").isNotNull() & F.col("start_timestamp").isNotNull()
-                               & F.col("end_timestamp").isNotNull()
-                               & (F.col("end_timestamp") >= F.col("start_timestamp")))
-    if span["lo"] is None:
-        months = F.array().cast("array<date>")
-    else:
-        first = F.greatest(F.trunc(F.to_date("start_timestamp"), "month"), F.lit(span["lo"]))
-        last = F.least(F.trunc(F.to_date("end_timestamp"), "month"), F.lit(span["hi"]))
-        months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(
-            F.array().cast("array<date>"))
     b = bookings.select(F.col("id").alias("booking_id"), "route_id", F.col("route_stop_id").alias("reservation_route_stop_id"),
-                        F.col("status").alias("booking_status"), "start_timestamp", "end_timestamp",
-                        F.explode(months).alias("bucket"))
-    pairs = (b.join(svc, (b["route_id"] == svc["s_route_id"]) & (b["bucket"] == svc["bucket"]))
-             .filter((F.col("start_timestamp") <= F.col("service_ts")) & (F.col("service_ts") <= F.col("end_timestamp")))
-             .select("booking_id", "service_id", "route_id", "reservation_route_stop_id", "booking_status",
-                     "service_status"))
+                        F.col("status").alias("booking_status"), "start_timestamp", "end_timestamp")
+    pairs = interval_join(svc, b, "route_id", "service_ts", "start_timestamp", "end_timestamp").select(
+        "booking_id", "service_id", "route_id", "reservation_route_stop_id", "booking_status", "service_status")
     tc = t.current("ticket_consumptions", ["booking_id", "service_id", "timestamp", "error", "route_stop_id",
                                            "distance_route_stop"])
     valid = tc.filter(~F.col("error") & F.col("booking_id").isNotNull() & F.col("service_id").isNotNull()).select(
@@ -300,3 +287,32 @@ def service_stops(cfg: ModelConfig, visits: DataFrame, facts: DataFrame, passeng
         indicator(F.col("passengers_boarded") > 0).alias("has_stop_boardings"),
         from_boardings.alias("is_stop_executed_from_boardings"),
     )
+
+
+# ---------------------------------------------------------------- booking fallback
+
+def booking_fallback_lookup(t: Tables) -> DataFrame:
+    """Resolve each boarding's booking: its own link first, else the single plan that fits it.
+
+    A boarding without a booking link is matched to current bookings on its service's route
+    whose validity contains the boarding time and whose pickup stop is the boarding stop.  One
+    candidate resolves it (`booking_source = 'plan'`); none or several leave it NULL, with the
+    candidate count kept so that ambiguous boardings can be reviewed.
+    """
+    tc = t.current("ticket_consumptions", ["booking_id", "service_id", "timestamp", "route_stop_id"])
+    svc = t.current("services", ["route_id"]).select(F.col("id").alias("service_id"), "route_id")
+    missing = (tc.filter(F.col("booking_id").isNull()).join(svc, "service_id")
+               .select(F.col("id").alias("boarding_id"), "route_id", F.col("timestamp").alias("boarding_ts"),
+                       F.col("route_stop_id").alias("boarding_stop")))
+    bk = t.current("bookings", ["route_id", "route_stop_id", "start_timestamp", "end_timestamp"]).select(
+        F.col("id").alias("candidate_id"), "route_id", F.col("route_stop_id").alias("pickup_stop"),
+        "start_timestamp", "end_timestamp")
+    cands = interval_join(missing, bk, "route_id", "boarding_ts", "start_timestamp", "end_timestamp").filter(
+        F.col("pickup_stop") == F.col("boarding_stop"))
+    per = cands.groupBy("boarding_id").agg(F.count(F.lit(1)).alias("candidates"), F.min("candidate_id").alias("only"))
+    out = tc.select(F.col("id").alias("boarding_id"), "booking_id").join(per, "boarding_id", "left")
+    resolved = F.when(F.col("booking_id").isNotNull(), F.col("booking_id")).when(F.col("candidates") == 1, F.col("only"))
+    source = (F.when(F.col("booking_id").isNotNull(), F.lit("ticket"))
+              .when(F.col("candidates") == 1, F.lit("plan")))
+    return out.select("boarding_id", resolved.alias("booking_id"), source.alias("booking_source"),
+                      F.coalesce(F.col("candidates"), F.lit(0)).alias("plan_candidates"))
