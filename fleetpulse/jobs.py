@@ -402,3 +402,52 @@ def clustered_ontime_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def booking_fallback_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.booking_fallback_lookup(Tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- profiling and clustering
+
+from fleetpulse.plans import clustering  # noqa: E402
+
+
+def _cluster_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.cluster_input(ModelChain(spark, tables_dir).service_features)
+
+
+def cluster_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cluster_input(spark, tables_dir)
+
+
+def category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.category_shares(_cluster_input(spark, tables_dir))
+
+
+def feature_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.feature_histograms(_cluster_input(spark, tables_dir).checkpoint())
+
+
+def standard_scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.standard_scaled(_cluster_input(spark, tables_dir))
+
+
+def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.one_hot(_cluster_input(spark, tables_dir))
+
+
+def k_prototypes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.k_prototypes(_cluster_input(spark, tables_dir).checkpoint())
+
+
+def hierarchical_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.hierarchical_clusters(_cluster_input(spark, tables_dir).checkpoint())
+
+
+def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _cluster_input(spark, tables_dir).checkpoint()
+    return clustering.cluster_profile(clustering.k_prototypes(rows))
+
+
+def cluster_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _cluster_input(spark, tables_dir).checkpoint()
+    labels = clustering.k_prototypes(rows).select("service_id", "cluster")
+    return clustering.cluster_score_summary(labels, scores.latest_scores(spark.read.parquet(
+        build_score_history(spark, tables_dir))))
