@@ -107,6 +107,17 @@ def one_hot(rows: DataFrame, cols: Sequence[str] = CATEGORICAL + TARGETS,
 
 # ---------------------------------------------------------------- k-prototypes
 
+def _same_prototypes(a, b, tol: float = 1e-9) -> bool:
+    for (na, ca), (nb, cb) in zip(a, b):
+        if ca != cb:
+            return False
+        for c in na:
+            x, y = na[c], nb[c]
+            if (x is None) != (y is None) or (x is not None and abs(x - y) > tol * max(1.0, abs(x), abs(y))):
+                return False
+    return True
+
+
 def k_prototypes(rows: DataFrame, k: int = 5, max_iter: int = 100, gamma: float | None = None, seed: int = 42,
                  numeric: Sequence[str] = NUMERIC, categorical: Sequence[str] = CATEGORICAL) -> DataFrame:
     """Cluster mixed rows around k prototypes (Huang 1998): squared distance on numbers plus gamma per mismatch.
@@ -144,7 +155,7 @@ def k_prototypes(rows: DataFrame, k: int = 5, max_iter: int = 100, gamma: float
         new = list(protos)
         for r in agg:
             new[r["cluster"]] = ({c: r[c] for c in numeric}, {c: r[c] for c in categorical})
-        if new == protos:
+        if _same_prototypes(new, protos):
             break
         protos = new
     return assign(data, protos).select(*rows.columns, "cluster")
@@ -158,10 +169,9 @@ def hierarchical_clusters(rows: DataFrame, k: int = 5, seed: int = 42) -> DataFr
     scaled = standard_scaled(rows, NUMERIC, rows.columns)
     idx = [f"{c}__i" for c in CATEGORICAL]
     vec = [f"{c}__v" for c in CATEGORICAL]
-    indexed = scaled
-    for c, i in zip(CATEGORICAL, idx):
-        indexed = StringIndexer(inputCol=c, outputCol=i, handleInvalid="keep").fit(
-            indexed.withColumn(c, F.col(c).cast("string"))).transform(indexed.withColumn(c, F.col(c).cast("string")))
+    as_text = scaled.select(*[F.col(c) for c in scaled.columns if c not in CATEGORICAL],
+                            *[F.col(c).cast("string").alias(c) for c in CATEGORICAL])
+    indexed = StringIndexer(inputCols=CATEGORICAL, outputCols=idx, handleInvalid="keep").fit(as_text).transform(as_text)
     encoded = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True).fit(indexed).transform(indexed)
     feats = VectorAssembler(inputCols=[f"{c}_z" for c in NUMERIC] + vec, outputCol="features").transform(encoded)
     model = BisectingKMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
