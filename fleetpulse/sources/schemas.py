@@ -102,7 +102,8 @@ def change_schema(table: str) -> StructType:
 
 
 def columns_of(table: str) -> list[str]:
-    return [f.name for f in StructType.fromDDL(COLUMNS_DDL[table]).fields]
+    """Source column names of `table`, in order (the column lists hold only flat types)."""
+    return [part.strip().split(" ")[0] for part in COLUMNS_DDL[table].split(",")]
 
 
 def lookup_schema(name: str) -> StructType:
