@@ -37,11 +37,6 @@ def _norm(a):
     return (a[0] / n, a[1] / n, a[2] / n) if n > 0 else a
 
 
-def unit_vector(lat: Column, lng: Column) -> tuple[Column, Column, Column]:
-    la, lo = F.radians(lat), F.radians(lng)
-    return (F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la))
-
-
 def box_constants(west: float, south: float, east: float, north: float) -> list[dict[str, float]]:
     """Per edge of a box: the corners a and b, the inward unit normal n, and the arc-span normals u, v."""
     corners = [_unit(south, west), _unit(south, east), _unit(north, east), _unit(north, west)]
@@ -59,23 +54,6 @@ def box_constants(west: float, south: float, east: float, north: float) -> list[
     return edges
 
 
-def _dot_col(p, e: Column, name: str) -> Column:
-    return p[0] * e[f"{name}x"] + p[1] * e[f"{name}y"] + p[2] * e[f"{name}z"]
-
-
-def _angle_to(p, e: Column, name: str) -> Column:
-    cx = p[1] * e[f"{name}z"] - p[2] * e[f"{name}y"]
-    cy = p[2] * e[f"{name}x"] - p[0] * e[f"{name}z"]
-    cz = p[0] * e[f"{name}y"] - p[1] * e[f"{name}x"]
-    return F.atan2(F.sqrt(cx * cx + cy * cy + cz * cz), _dot_col(p, e, name))
-
-
-def _edge_angle(p, e: Column) -> Column:
-    within = (_dot_col(p, e, "u") >= 0) & (_dot_col(p, e, "v") >= 0)
-    to_circle = F.asin(F.least(F.abs(_dot_col(p, e, "n")), F.lit(1.0)))
-    return F.when(within, to_circle).otherwise(F.least(_angle_to(p, e, "a"), _angle_to(p, e, "b")))
-
-
 def _sql_double(v: float) -> str:
     return f"{float(v)!r}D"
 
@@ -94,24 +72,32 @@ def boxes_literal_sql(boxes: Sequence[tuple[str, float, float, float, float]]) -
     return f"array({', '.join(items)})"
 
 
-def nearest_box(lat: Column, lng: Column,
-                boxes: Sequence[tuple[str, float, float, float, float]]) -> Column:
+def nearest_box(lat: str, lng: str, boxes: Sequence[tuple[str, float, float, float, float]]) -> Column:
     """Struct (distance_m, city) of the nearest box; ties go to the least name; NULL without a point.
 
-    `boxes` holds (name, west, south, east, north) rows with no NULL bounds.  The boxes become
-    one literal array; a higher-order `transform` measures every box and `array_min` keeps the
-    nearest, so the expression stays the same size however many boxes there are.
+    `lat` and `lng` name the point's columns; `boxes` holds (name, west, south, east, north) rows
+    with no NULL bounds.  The boxes become one literal array; a higher-order `transform`
+    measures every box and `array_min` keeps the nearest, so the expression stays the same size
+    however many boxes there are.  The whole expression is handed to Spark as SQL text.
     """
     if not boxes:
         return F.lit(None).cast("struct<distance_m: double, city: string>")
-    p = unit_vector(lat, lng)
-    box_array = F.expr(boxes_literal_sql(boxes))
-
-    def measure(box: Column) -> Column:
-        inside = F.forall(box["edges"], lambda e: _dot_col(p, e, "n") >= 0)
-        angle = F.array_min(F.transform(box["edges"], lambda e: _edge_angle(p, e)))
-        dist = F.when(inside, F.lit(0.0)).otherwise(angle * F.lit(EARTH_RADIUS_M))
-        return F.struct(dist.alias("distance_m"), box["city"].alias("city"))
-
-    best = F.array_min(F.transform(box_array, measure))
-    return F.when(lat.isNotNull() & lng.isNotNull(), best)
+    la, lo = f"radians(`{lat}`)", f"radians(`{lng}`)"
+    p = (f"(cos({la}) * cos({lo}))", f"(cos({la}) * sin({lo}))", f"sin({la})")
+
+    def dot(v: str) -> str:
+        return f"({p[0]} * e.{v}x + {p[1]} * e.{v}y + {p[2]} * e.{v}z)"
+
+    def angle_to(v: str) -> str:
+        cx = f"({p[1]} * e.{v}z - {p[2]} * e.{v}y)"
+        cy = f"({p[2]} * e.{v}x - {p[0]} * e.{v}z)"
+        cz = f"({p[0]} * e.{v}y - {p[1]} * e.{v}x)"
+        return f"atan2(sqrt({cx} * {cx} + {cy} * {cy} + {cz} * {cz}), {dot(v)})"
+
+    edge = (f"CASE WHEN {dot('u')} >= 0 AND {dot('v')} >= 0 THEN asin(least(abs({dot('n')}), 1.0D)) "
+            f"ELSE least({angle_to('a')}, {angle_to('b')}) END")
+    measure = (f"named_struct('distance_m', CASE WHEN forall(b.edges, e -> {dot('n')} >= 0) THEN 0.0D "
+               f"ELSE array_min(transform(b.edges, e -> {edge})) * {EARTH_RADIUS_M}D END, 'city', b.city)")
+    sql = (f"CASE WHEN `{lat}` IS NOT NULL AND `{lng}` IS NOT NULL THEN "
+           f"array_min(transform({boxes_literal_sql(boxes)}, b -> {measure})) END")
+    return F.expr(sql)

@@ -451,3 +451,39 @@ def cluster_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = clustering.k_prototypes(rows).select("service_id", "cluster")
     return clustering.cluster_score_summary(labels, scores.latest_scores(spark.read.parquet(
         build_score_history(spark, tables_dir))))
+
+
+# ---------------------------------------------------------------- nightly model build
+
+BUILD_ORDER = ("passenger_list", "service_facts", "stop_visits", "service_stops", "service_features",
+               "future_service_features", "driver_features", "operator_features", "route_features",
+               "route_stop_features")
+
+
+def build_models(spark: SparkSession, tables_dir: str, build_dir: str | None = None,
+                 cfg: ModelConfig | None = None) -> tuple[str, list[tuple[str, int]]]:
+    """Build the ten models in dependency order, writing each as a table under `build_dir`.
+
+    Every model is read back from its written table before the next one uses it, so each
+    stage starts from files rather than from the whole upstream plan, and a failure leaves the
+    tables already written readable.  Returns the build folder and the row count per model.
+    """
+    base = build_dir or new_run_dir(spark, "models")
+    chain = ModelChain(spark, tables_dir, cfg)
+    counts = []
+    for name in BUILD_ORDER:
+        df = getattr(chain, name)
+        path = f"{base}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        back = spark.read.parquet(path)
+        chain._m[name] = back
+        if name == "passenger_list":
+            chain._m["passengers"] = back.drop("reservation_id")
+        counts.append((name, back.count()))
+    return base, counts
+
+
+def feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly build: ten model tables written in order; one row per model with its row count."""
+    _, counts = build_models(spark, tables_dir)
+    return spark.createDataFrame(counts, "model string, rows bigint")

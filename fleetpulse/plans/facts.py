@@ -52,7 +52,7 @@ def city_boxes(t: Tables) -> list[tuple[str, float, float, float, float]]:
 def nearest_city(t: Tables, centroids: DataFrame | None = None) -> DataFrame:
     """Per route with a centre: the city whose box is geodesically nearest (0 inside), ties to the least name."""
     c = centroids if centroids is not None else route_centroids(t)
-    best = nearest_box(F.col("lat"), F.col("lng"), city_boxes(t))
+    best = nearest_box("lat", "lng", city_boxes(t))
     return (c.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
             .select("route_id", best.alias("best"))
             .select("route_id", F.col("best.city").alias("city"), F.col("best.distance_m").alias("distance_m")))

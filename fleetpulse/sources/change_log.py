@@ -32,23 +32,29 @@ def read_lookup(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(lookup_schema(name)).parquet(table_path(tables_dir, name))
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def with_flat_stamp(changes: DataFrame) -> DataFrame:
     """Flatten the replication stamp into a `source_timestamp` column."""
-    return changes.withColumn("source_timestamp", F.col(STAMP)).drop("datastream_metadata")
+    cols = [_q(c) for c in changes.columns if c != "datastream_metadata"]
+    return changes.selectExpr(*cols, f"{STAMP} AS source_timestamp")
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], stamp: str = "source_timestamp",
                    columns: Iterable[str] | None = None) -> DataFrame:
     """Keep, per key, the row with the greatest `stamp` (ties: the greatest row content).
 
-    Runs as a two-phase aggregate so that repeated versions collapse before the shuffle.
+    Runs as a two-phase aggregate so that repeated versions collapse before the shuffle.  The
+    expressions are passed as SQL text so the plan is built in a few calls.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in (columns if columns is not None else df.columns) if c not in keys and c != stamp]
-    best = F.max(F.struct(F.col(stamp).alias("__stamp"), *[F.col(c) for c in cols])).alias("__v")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in cols],
-                      F.col("__v.__stamp").alias(stamp))
+    fields = ", ".join([f"{_q(stamp)} AS __stamp"] + [f"{_q(c)} AS {_q(c)}" for c in cols])
+    out = df.groupBy(*keys).agg(F.expr(f"max(struct({fields})) AS __v"))
+    return out.selectExpr(*[_q(k) for k in keys], *[f"__v.{_q(c)} AS {_q(c)}" for c in cols],
+                          f"__v.__stamp AS {_q(stamp)}")
 
 
 def snapshot_as_of(changes: DataFrame, key: str | Sequence[str] = "id", as_of_ms: int | None = None,
@@ -77,7 +83,9 @@ def flag(col: str | Column) -> Column:
 def flags_to_boolean(df: DataFrame, table: str) -> DataFrame:
     """Cast the table's 0/1 flag columns to booleans, keeping column order."""
     flags = set(FLAGS[table])
-    return df.select(*[flag(c).alias(c) if c in flags else F.col(c) for c in df.columns])
+    if not flags & set(df.columns):
+        return df
+    return df.selectExpr(*[f"coalesce({_q(c)}, 0) = 1 AS {_q(c)}" if c in flags else _q(c) for c in df.columns])
 
 
 def current_table(spark: SparkSession, tables_dir: str, table: str,
@@ -92,5 +100,5 @@ def current_table(spark: SparkSession, tables_dir: str, table: str,
         wanted = ["id", *wanted]
     snap = snapshot_as_of(read_changes(spark, tables_dir, table), "id", as_of_ms,
                           [c for c in wanted if c != "id"])
-    out = snap.select(*wanted)
-    return flags_to_boolean(out, table) if boolean_flags else out
+    flags = set(FLAGS[table]) if boolean_flags else set()
+    return snap.selectExpr(*[f"coalesce({_q(c)}, 0) = 1 AS {_q(c)}" if c in flags else _q(c) for c in wanted])

@@ -138,7 +138,7 @@ def test_nearest_box_matches_dense_sampling(spark):
     boxes = [("Alba", 1.0, 41.0, 2.0, 42.0), ("Beta", 3.0, 40.0, 3.5, 40.5), ("Ceta", -1.0, 38.0, 0.0, 39.0)]
     pts = [(41.5, 1.5), (40.2, 2.5), (37.0, -3.0), (45.0, 10.0), (None, 1.0)]
     df = spark.createDataFrame(pts, "lat double, lng double")
-    got = df.select(nearest_box(F.col("lat"), F.col("lng"), boxes).alias("b")).collect()
+    got = df.select(nearest_box("lat", "lng", boxes).alias("b")).collect()
     for (lat, lng), r in zip(pts, got):
         if lat is None:
             assert r.b is None
@@ -152,7 +152,7 @@ def test_nearest_box_matches_dense_sampling(spark):
 def test_nearest_box_ties_go_to_least_name(spark):
     boxes = [("Zed", 1.0, 41.0, 2.0, 42.0), ("Ana", 1.0, 41.0, 2.0, 42.0)]
     r = spark.createDataFrame([(41.5, 1.5)], "lat double, lng double").select(
-        nearest_box(F.col("lat"), F.col("lng"), boxes).alias("b")).collect()[0]
+        nearest_box("lat", "lng", boxes).alias("b")).collect()[0]
     assert r.b.city == "Ana" and r.b.distance_m == 0.0
 
 
