@@ -19,17 +19,35 @@ from fleetpulse.sources.tables import Tables
 
 
 class ModelChain:
-    """The fact and feature models over one folder of tables, each built once per job."""
+    """The fact and feature models over one folder of tables, each built once per job.
+
+    With `materialize` (the default) the core fact models are written to the shared folder
+    and read back before anything downstream uses them: later stages start from files instead
+    of re-deriving the whole upstream plan, a model used by several consumers is computed once,
+    and a lost executor costs a re-read rather than a recomputation of every upstream join.
+    """
+
+    MATERIALIZED = ("passengers", "service_facts", "stop_visits", "service_stops")
 
     def __init__(self, spark: SparkSession, tables_dir: str, cfg: ModelConfig | None = None,
-                 tables: Tables | None = None):
+                 tables: Tables | None = None, materialize: bool = True):
+        self.spark = spark
         self.cfg = cfg or ModelConfig()
         self.t = tables or Tables(spark, tables_dir)
+        self.materialize = materialize
+        self._run_dir: str | None = None
         self._m: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
         if name not in self._m:
-            self._m[name] = build()
+            df = build()
+            if self.materialize and name in self.MATERIALIZED:
+                if self._run_dir is None:
+                    self._run_dir = new_run_dir(self.spark, "model-chain")
+                path = f"{self._run_dir}/{name}"
+                df.write.mode("errorifexists").parquet(path)
+                df = self.spark.read.parquet(path)
+            self._m[name] = df
         return self._m[name]
 
     @property
