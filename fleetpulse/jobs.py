@@ -505,3 +505,11 @@ def feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nightly build: ten model tables written in order; one row per model with its row count."""
     _, counts = build_models(spark, tables_dir)
     return spark.createDataFrame(counts, "model string, rows bigint")
+
+
+def knn_euclidean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance to the 15th nearest and mean distance to the 15 nearest services in the scaled numeric features."""
+    from fleetpulse.operators.neighbours import knn_distances_2d
+    scaled = clustering.standard_scaled(_cluster_input(spark, tables_dir)).checkpoint()
+    return knn_distances_2d(scaled, "perc_pressed_play_driver_z", "num_past_services_driver_z", 15,
+                            ["service_id", "driver_id"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,7 +73,8 @@ def route_stop_scores(route_stop_features: DataFrame, weights=ROUTE_STOP_WEIGHTS
 def stamp_run(scores: DataFrame, calculated_at_utc: datetime) -> DataFrame:
     """Scores of one run, stamped with the run's UTC instant."""
     cols = [c for c in scores.columns if c != "service_id"]
-    return scores.select("service_id", F.lit(calculated_at_utc).cast("timestamp").alias("calculated_at_utc"), *cols)
+    at = calculated_at_utc if calculated_at_utc.tzinfo else calculated_at_utc.replace(tzinfo=timezone.utc)
+    return scores.select("service_id", F.lit(at).cast("timestamp").alias("calculated_at_utc"), *cols)
 
 
 def append_scores(scores: DataFrame, calculated_at_utc: datetime, history_path: str) -> None:

@@ -162,3 +162,20 @@ def test_latest_per_key_collapses_hot_replays(spark):
     df = spark.createDataFrame(rows, "id int, v string, source_timestamp long").repartition(8)
     got = {r.id: r.v for r in latest_per_key(df, "id").collect()}
     assert got == {1: "v2999", 2: "only"}
+
+
+def test_knn_2d_matches_brute_force(spark):
+    from fleetpulse.operators.neighbours import knn_distances_2d
+    random.seed(11)
+    pts = [(i, float(random.choice([0, 0, 1, 2, 5])) + random.choice([0.0, 0.25]), float(random.randint(0, 3)))
+           for i in range(120)]
+    pts += [(1000 + i, 50.0, 50.0) for i in range(40)]  # a hot location holding a quarter of the rows
+    pts += [(2000, None, 1.0)]
+    df = spark.createDataFrame(pts, "id int, x double, y double")
+    k = 15
+    got = {r.id: (r.kth_distance, r.mean_distance) for r in knn_distances_2d(df, "x", "y", k, ["id"]).collect()}
+    good = [p for p in pts if p[1] is not None]
+    for i, x, y in good:
+        d = sorted(math.hypot(x - a, y - b) for j, a, b in good if j != i)[:k]
+        assert got[i][0] == pytest.approx(d[-1]) and got[i][1] == pytest.approx(sum(d) / k)
+    assert got[2000] == (None, None)
