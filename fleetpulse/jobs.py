@@ -513,3 +513,10 @@ def knn_euclidean(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaled = clustering.standard_scaled(_cluster_input(spark, tables_dir)).checkpoint()
     return knn_distances_2d(scaled, "perc_pressed_play_driver_z", "num_past_services_driver_z", 15,
                             ["service_id", "driver_id"])
+
+
+def knn_dice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dice distance to the 150th nearest and mean distance to the 150 nearest services over category indicators."""
+    from fleetpulse.operators.set_neighbours import knn_dice as dice_neighbours
+    encoded = clustering.one_hot(_cluster_input(spark, tables_dir)).checkpoint()
+    return dice_neighbours(encoded, "active", 150, ["service_id", "driver_id"])

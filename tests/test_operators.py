@@ -179,3 +179,27 @@ def test_knn_2d_matches_brute_force(spark):
         d = sorted(math.hypot(x - a, y - b) for j, a, b in good if j != i)[:k]
         assert got[i][0] == pytest.approx(d[-1]) and got[i][1] == pytest.approx(sum(d) / k)
     assert got[2000] == (None, None)
+
+
+def test_knn_dice_matches_brute_force(spark):
+    from fleetpulse.operators.set_neighbours import knn_dice
+    random.seed(5)
+    universe = [f"c{j}={v}" for j in range(5) for v in range(3)]
+    rows = []
+    for i in range(90):
+        items = sorted({random.choice(universe[j * 3:(j + 1) * 3]) for j in range(5) if random.random() < 0.7})
+        rows.append((i, items))
+    rows += [(500 + i, ["c0=1", "c1=2"]) for i in range(30)]  # one set repeated by a quarter of the rows
+    rows += [(900, []), (901, [])]
+    df = spark.createDataFrame(rows, "id int, active array<string>")
+    k = 20
+
+    def dice(a, b):
+        a, b = set(a), set(b)
+        x = len(a ^ b)
+        return 0.0 if not a and not b else x / (2 * len(a & b) + x)
+
+    got = {r.id: (r.kth_distance, r.mean_distance) for r in knn_dice(df, "active", k, ["id"]).collect()}
+    for i, a in rows:
+        d = sorted(dice(a, b) for j, b in rows if j != i)[:k]
+        assert got[i][0] == pytest.approx(d[-1]) and got[i][1] == pytest.approx(sum(d) / k)
