@@ -19,7 +19,7 @@ CHECK_TO = datetime(2023, 12, 31)
 def _raw_scoped(t: Tables, cfg: ModelConfig, start: datetime, end: datetime, circular_filter: bool = True,
                 incident_filter: bool = True) -> DataFrame:
     """Current services in [start, end] with a past status in the configured countries (country must exist)."""
-    c = ModelConfig(**{**cfg.__dict__, "start_date": start}) if start != cfg.start_date else cfg
+    c = cfg
     svc = t.current("services", ["route_id", "timestamp", "status"])
     svc = svc.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") <= F.lit(end))
                      & F.col("status").isin(*c.past_statuses))
