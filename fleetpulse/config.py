@@ -49,7 +49,7 @@ class ModelConfig:
     incident_service_not_performed: int = 7
     # The instant that stands for "now".
     as_of: datetime = datetime(2024, 2, 1)
-    # Options that correct known quirks of the original models; off reproduces them.
+    # Options that correct known quirks of the historical feature definitions; off keeps them.
     exact_incident_match: bool = False
     fix_route_punctuality: bool = False
     join_operator_continuity_on_country: bool = False

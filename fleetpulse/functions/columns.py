@@ -81,7 +81,7 @@ def int_flag_preserving_null(cond: Column) -> Column:
 def contains_code(codes_text: str | Column, code: int, exact: bool = False) -> Column:
     """Whether a comma-joined code text holds `code`.
 
-    By default this is a substring test, as the original models match codes (so 11 also
+    By default this is a substring test, as the historical feature definitions match codes (so 11 also
     matches 110 and 211); `exact=True` compares whole codes.
     """
     t = _c(codes_text)

@@ -1,6 +1,6 @@
 """Point-in-time history aggregates: "over the N days before this row's day" and "ever before".
 
-The original models phrase these as correlated subqueries, which Spark would run as a join
+Written as correlated subqueries, these would run in Spark as a join
 quadratic in the number of rows per key.  Instead history rows are summed per (key, day),
 each probe contributes a zero row for its own (key, day), a range window over days adds up
 the preceding days, and the result joins back to the probes on (key, day).  Sums of

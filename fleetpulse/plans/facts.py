@@ -159,7 +159,7 @@ def service_facts(t: Tables, cfg: ModelConfig, passengers: DataFrame) -> DataFra
     """One row per past in-scope service and each of its current assignations (any status).
 
     Services whose active incident codes match the excluded code are dropped (substring match
-    by default, as the original models do).
+    by default, so 11 also matches 110 and 211).
     """
     svc = scoped_services(t, cfg, SERVICE_COLUMNS, cfg.past_statuses, require_country=True)
     codes = service_incident_codes(t).select(F.col("service_id").alias("id"),

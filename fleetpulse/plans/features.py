@@ -195,7 +195,7 @@ def driver_features(features: DataFrame, facts: DataFrame, cfg: ModelConfig) ->
     """Per (driver, country, operator): means of the drivers' per-service features.
 
     Service features join fact rows on the service id, so a service with k assignations
-    contributes k*k rows, as in the original model.
+    contributes k*k rows; this fan-out is part of the feature's definition.
     """
     f = facts.select(F.col("id").alias("service_id"), F.col("assigned_driver").alias("g_driver"),
                      F.col("country_id").alias("g_country"), F.col("assigned_operator").alias("g_operator"),
@@ -225,8 +225,8 @@ def operator_features(facts: DataFrame, cfg: ModelConfig) -> DataFrame:
 
     The operator is the service's own provider.  Continuity is the share of the operator's
     routes served by at most `max_distinct_drivers_per_route` distinct drivers over the two
-    months before `as_of`.  It is grouped by country but joined on the operator only, as the
-    original model does, unless `join_operator_continuity_on_country` is set.
+    months before `as_of`.  It is grouped by country but joined on the operator only (so an
+    operator active in two countries repeats), unless `join_operator_continuity_on_country` is set.
     """
     codes = F.col("traffic_control_incident_code")
     none_of = lambda code: F.when(contains_code(codes, code, cfg.exact_incident_match), F.lit(0)).otherwise(F.lit(1))
@@ -285,8 +285,8 @@ def service_first_last_stop(stops: DataFrame) -> DataFrame:
 def route_features(stops: DataFrame, facts: DataFrame, cfg: ModelConfig) -> DataFrame:
     """Per (route, country): execution, punctuality, demand and start/end punctuality rates over stop visits.
 
-    Stop visits join fact rows on the service id (fan-out kept, as in the original model).
-    Start and end punctuality reproduce the original's inverted convention (1 = late) unless
+    Stop visits join fact rows on the service id (fan-out kept by definition).
+    Start and end punctuality keep the historical inverted convention (1 = late) unless
     `fix_route_punctuality` is set.
     """
     fl = service_first_last_stop(stops)
