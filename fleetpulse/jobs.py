@@ -11,10 +11,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetpulse.config import ModelConfig
-from fleetpulse.plans import checks, facts, features, reports, scores
+from fleetpulse.config import ModelConfig, epoch_ms
+from fleetpulse.plans import checks, clustering, facts, features, reports, scores
 from fleetpulse.session import new_run_dir
+from fleetpulse.sources import change_log, coerce, layout, warehouse
 from fleetpulse.sources.tables import Tables
 
 
@@ -253,7 +255,6 @@ SECOND_RUN_FROM = datetime(2023, 12, 1)
 
 def build_score_history(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> str:
     """Append two scoring runs to a score history and return its path."""
-    from pyspark.sql import functions as F
     m = ModelChain(spark, tables_dir)
     path = history_path or new_run_dir(spark, "score_history")
     s = m.service_scores
@@ -294,10 +295,6 @@ def count_scoped_boardings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- change rows and loads
 
-from pyspark.sql import functions as F  # noqa: E402  (kept beside the jobs that use it)
-
-from fleetpulse.config import epoch_ms  # noqa: E402
-from fleetpulse.sources import change_log, coerce, layout, warehouse  # noqa: E402
 
 # The incremental load used by the load jobs: everything up to the cut-off, then the changes
 # after it, as the tables stood at one shared snapshot instant.
@@ -424,7 +421,6 @@ def booking_fallback_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiling and clustering
 
-from fleetpulse.plans import clustering  # noqa: E402
 
 
 def _cluster_input(spark: SparkSession, tables_dir: str) -> DataFrame:
