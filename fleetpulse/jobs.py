@@ -516,3 +516,8 @@ def knn_dice(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetpulse.operators.set_neighbours import knn_dice as dice_neighbours
     encoded = clustering.one_hot(_cluster_input(spark, tables_dir)).checkpoint()
     return dice_neighbours(encoded, "active", 150, ["service_id", "driver_id"])
+
+
+def embedding_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two coordinates per clustering row for the categorical, numeric and united views."""
+    return clustering.embedding_2d(_cluster_input(spark, tables_dir).checkpoint())

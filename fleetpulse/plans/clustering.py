@@ -213,3 +213,34 @@ def cluster_score_summary(labels: DataFrame, latest_scores: DataFrame, bins: int
                                     F.avg("score_global").alias("mean_score"),
                                     F.percentile_approx("score_global", 0.5, 10_000).alias("median_score"))
     return size.join(hist, "cluster", "left")
+
+
+# ---------------------------------------------------------------- two-dimensional views
+
+def embedding_2d(rows: DataFrame, hashed_width: int = 256, seed: int = 42) -> DataFrame:
+    """Two coordinates per row for the categorical, numeric and united views.
+
+    Categorical: principal components of the category indicators, feature-hashed to a fixed
+    width so the covariance matrix stays `hashed_width` squared however many drivers and routes
+    there are.  Numeric: the two z-scores.  United: principal components of both blocks side by
+    side.  PCA fits one covariance aggregate; only the small projection matrix reaches the driver.
+    Output is long: one row per input row and view.
+    """
+    from pyspark.ml.feature import PCA, FeatureHasher, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    scaled = standard_scaled(rows, NUMERIC, rows.columns)
+    text = scaled.select(*[F.col(c) for c in scaled.columns if c not in CATEGORICAL + TARGETS],
+                         *[F.col(c).cast("string").alias(c) for c in CATEGORICAL + TARGETS])
+    hashed = FeatureHasher(inputCols=CATEGORICAL + TARGETS, outputCol="cat", numFeatures=hashed_width).transform(text)
+    both = VectorAssembler(inputCols=["cat"] + [f"{c}_z" for c in NUMERIC], outputCol="all").transform(hashed)
+    cat_model = PCA(k=2, inputCol="cat", outputCol="cat_xy").fit(both)
+    all_model = PCA(k=2, inputCol="all", outputCol="all_xy").fit(both)
+    out = all_model.transform(cat_model.transform(both))
+    views = F.array(
+        F.struct(F.lit("categorical").alias("view"), vector_to_array("cat_xy").alias("xy")),
+        F.struct(F.lit("numeric").alias("view"),
+                 F.array(*[F.col(f"{c}_z") for c in NUMERIC]).alias("xy")),
+        F.struct(F.lit("united").alias("view"), vector_to_array("all_xy").alias("xy")))
+    return out.select("service_id", "driver_id", F.explode(views).alias("v")).select(
+        "service_id", "driver_id", "v.view", F.col("v.xy")[0].alias("x"), F.col("v.xy")[1].alias("y"))

@@ -203,3 +203,26 @@ def test_knn_dice_matches_brute_force(spark):
     for i, a in rows:
         d = sorted(dice(a, b) for j, b in rows if j != i)[:k]
         assert got[i][0] == pytest.approx(d[-1]) and got[i][1] == pytest.approx(sum(d) / k)
+
+
+def test_embedding_views(spark):
+    from fleetpulse.plans.clustering import CATEGORICAL, TARGETS, embedding_2d
+    random.seed(9)
+    rows = []
+    for i in range(60):
+        base = {c: str(random.randint(0, 2)) for c in CATEGORICAL + TARGETS}
+        rows.append(dict(service_id=i, perc_pressed_play_driver=random.random(),
+                         num_past_services_driver=random.randint(0, 40), **base))
+    rows.append(dict(rows[0], service_id=100))  # an exact copy of row 0
+    cols = ["service_id"] + CATEGORICAL + TARGETS + ["perc_pressed_play_driver", "num_past_services_driver"]
+    df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows],
+                               ", ".join(f"{c} {'double' if c == 'perc_pressed_play_driver' else 'bigint' if c in ('service_id', 'num_past_services_driver') else 'string'}" for c in cols))
+    df = df.withColumn("driver_id", F.col("driver_id").cast("bigint"))
+    out = {(r.service_id, r.view): (r.x, r.y) for r in embedding_2d(df).collect()}
+    assert {v for _, v in out} == {"categorical", "numeric", "united"}
+    for view in ("categorical", "numeric", "united"):
+        assert out[(0, view)] == pytest.approx(out[(100, view)])
+    xs = [out[(i, "categorical")][0] for i in range(60)]
+    ys = [out[(i, "categorical")][1] for i in range(60)]
+    var = lambda v: sum((a - sum(v) / len(v)) ** 2 for a in v)
+    assert var(xs) >= var(ys) - 1e-9
