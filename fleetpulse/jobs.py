@@ -521,3 +521,13 @@ def knn_dice(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two coordinates per clustering row for the categorical, numeric and united views."""
     return clustering.embedding_2d(_cluster_input(spark, tables_dir).checkpoint())
+
+
+def fuzzy_neighbour_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symmetric membership graph over the scaled numeric features (15 neighbours), one row per location pair."""
+    from fleetpulse.operators.fuzzy_graph import fuzzy_graph
+    from fleetpulse.operators.neighbours import knn_distances_2d
+    scaled = clustering.standard_scaled(_cluster_input(spark, tables_dir)).checkpoint()
+    edges = knn_distances_2d(scaled, "perc_pressed_play_driver_z", "num_past_services_driver_z", 15,
+                             ["service_id", "driver_id"], neighbours=True)
+    return fuzzy_graph(edges, 15)

@@ -1,0 +1,69 @@
+"""Fuzzy neighbour graphs: neighbour distances turned into symmetric membership weights.
+
+Each node's k nearest neighbours get membership exp(-(d - rho) / sigma), where rho is the
+distance to its nearest neighbour and sigma is chosen so that the memberships sum to log2(k)
+(McInnes et al. 2018).  The directed weights a and b of a pair combine as a + b - a*b.
+
+Nodes are distinct locations; a location's neighbour list is at most k entries long, so the
+bandwidth search works on bounded arrays, vectorised with NumPy inside Arrow batches.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_ITERATIONS = 64
+
+
+def _bandwidths(batches, k: int):
+    target = math.log2(k)
+    for pdf in batches:
+        rho = np.array([float(np.min(d[d > 0])) if np.any(d > 0) else 0.0 for d in pdf["dists"]])
+        sig = np.empty(len(pdf))
+        for i, (d, w) in enumerate(zip(pdf["dists"], pdf["takes"])):
+            d = np.asarray(d, dtype=float)
+            w = np.asarray(w, dtype=float)
+            gap = np.maximum(d - rho[i], 0.0)
+            lo, hi = 0.0, np.inf
+            mid = 1.0
+            for _ in range(_ITERATIONS):
+                total = float(np.sum(w * np.exp(-gap / mid)))
+                if abs(total - target) < 1e-5:
+                    break
+                if total > target:
+                    hi = mid
+                    mid = (lo + hi) / 2.0
+                else:
+                    lo = mid
+                    mid = mid * 2.0 if np.isinf(hi) else (lo + hi) / 2.0
+            sig[i] = mid
+        yield pd.DataFrame({"px": pdf["px"], "py": pdf["py"], "rho": rho, "sigma": sig})
+
+
+def fuzzy_graph(edges: DataFrame, k: int) -> DataFrame:
+    """Symmetric membership weights from directed neighbour edges (px, py, qx, qy, dist, take).
+
+    Returns one row per unordered pair of distinct locations: (ax, ay, bx, by, weight).
+    Co-located copies are fully connected (weight 1) and are not listed.
+    """
+    lists = edges.groupBy("px", "py").agg(F.collect_list("dist").alias("dists"),
+                                          F.collect_list("take").alias("takes"))
+    bw = lists.mapInPandas(lambda it: _bandwidths(it, k), "px double, py double, rho double, sigma double")
+    directed = (edges.filter((F.col("px") != F.col("qx")) | (F.col("py") != F.col("qy")))
+                .join(bw, ["px", "py"])
+                .select("px", "py", "qx", "qy",
+                        F.exp(-F.greatest(F.col("dist") - F.col("rho"), F.lit(0.0)) / F.col("sigma")).alias("a")))
+    first = (F.col("px") < F.col("qx")) | ((F.col("px") == F.col("qx")) & (F.col("py") < F.col("qy")))
+    canon = directed.select(
+        F.when(first, F.col("px")).otherwise(F.col("qx")).alias("ax"),
+        F.when(first, F.col("py")).otherwise(F.col("qy")).alias("ay"),
+        F.when(first, F.col("qx")).otherwise(F.col("px")).alias("bx"),
+        F.when(first, F.col("qy")).otherwise(F.col("py")).alias("by"), "a")
+    # Each direction appears at most once per pair: a + b - a*b = 1 - (1 - a)(1 - b).
+    return canon.groupBy("ax", "ay", "bx", "by").agg(
+        (F.lit(1.0) - F.exp(F.sum(F.log(F.lit(1.0) - F.least(F.col("a"), F.lit(1.0 - 1e-12)))))).alias("weight"))
