@@ -1,0 +1,33 @@
+"""Connected components of a graph given as links, by contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetpulse.llm.written import written
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Per node of the links (columns a, b): node and component, the smallest node it reaches.
+
+    Each round moves every node to the smallest node beside it and then links the nodes that are
+    left, so the graph shrinks until no link remains.  The rounds' moves are then followed in turn.
+    """
+    spark = links.sparkSession
+    links = links.where("a != b").select("a", "b")
+    moves = []
+    while not links.isEmpty():
+        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        move = written(spark, both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("to")), "component-moves")
+        moves.append(move)
+        to_a, to_b = (move.select(F.col("node").alias(c), F.col("to").alias(f"to_{c}")) for c in "ab")
+        links = written(spark, links.join(to_a, "a").join(to_b, "b").where("to_a != to_b")
+                        .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(), "component-links")
+    if not moves:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    found = moves[0].withColumnRenamed("to", "component")
+    for move in moves[1:]:
+        found = (found.join(move.select(F.col("node").alias("component"), "to"), "component", "left")
+                 .select("node", F.coalesce("to", "component").alias("component")))
+    return found
