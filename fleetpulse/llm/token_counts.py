@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: How byte-level BPE of this family splits a text into pieces.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECES = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Outside these ranges the tokenizer's and this module's Unicode tables may class a character
 #: differently; such texts are encoded whole.
 UNPROVED = regex.compile(r"[^\x00-՗‐-⁠₠-₿　-ヿ一-鿿가-힣]")
@@ -64,6 +64,8 @@ class PieceLengths(dict):
 
 @functools.cache
 def piece_lengths(file_name: str) -> PieceLengths:
+    # Spark already runs a worker on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceLengths(Tokenizer.from_file(SparkFiles.get(file_name)))
 
 

@@ -37,6 +37,7 @@ SHARDS = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("start_in_part
 
 # Texts of Latin letters are split here; any other text goes to the tokenizer whole.
 LATIN = 0x250
+NOT_LATIN = regex.compile(r"[^\x00-\u024F]|İ")
 SPACE, LETTER, DIGIT, OTHER = range(4)
 KINDS = np.array([SPACE if regex.match(r"\s", chr(c)) else LETTER if regex.match(r"\p{L}", chr(c)) else DIGIT if regex.match(r"\p{N}", chr(c)) else OTHER
                   for c in range(LATIN)], dtype=np.uint8)
@@ -46,7 +47,7 @@ LOWER = np.array([ord(chr(c).lower()) if len(chr(c).lower()) == 1 else LATIN for
 class WordEncoder:
     """Encodes texts with a word-level BPE, remembering the ids of the words it has met."""
 
-    remembered = 400_000
+    remembered = 800_000
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
@@ -59,7 +60,7 @@ class WordEncoder:
         self.ids, self.sizes = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        plain = [not t or ("<|" not in t and LOWER[min(ord(max(t)), LATIN - 1)] < LATIN and ord(max(t)) < LATIN and "İ" not in t) for t in texts]
+        plain = ["<|" not in t and (t.isascii() or not NOT_LATIN.search(t)) for t in texts]
         words = iter(self._encode_latin([t for t, p in zip(texts, plain, strict=True) if p]))
         return [next(words) if p else np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, dtype=np.uint32)
                 for t, p in zip(texts, plain, strict=True)]
@@ -128,8 +129,8 @@ def compress(ids: np.ndarray) -> bytes:
         if len(sequence) < 2 * LEAST_REPEATS:
             break
         pairs = sequence[:-1] << np.uint64(32) | sequence[1:]
-        bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
-        often = np.bincount(bucket)[bucket]
+        bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
+        often = np.bincount(bucket).astype(np.int32)[bucket]
         peak = often >= LEAST_REPEATS
         peak[1:] &= often[1:] > often[:-1]
         peak[:-1] &= often[:-1] >= often[1:]
@@ -155,7 +156,7 @@ def compress(ids: np.ndarray) -> bytes:
 
 
 def decompress(grammar: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
-    """The ids from `start` to `stop`; only the symbols that reach into this stretch are expanded."""
+    """The ids from `start` to `stop`, read from the symbols that reach into this stretch."""
     if grammar[:4] != MAGIC:
         raise ValueError("not a token grammar")
     base, n_rules, n_sequence = np.frombuffer(grammar, dtype=np.uint32, count=3, offset=4).tolist()
@@ -169,6 +170,15 @@ def decompress(grammar: bytes, start: int = 0, stop: int | None = None) -> np.nd
         stop = min(int(upto[-1]) if stop is None else stop, int(upto[-1]))
         first, last = np.searchsorted(upto, start, side="right") - 1, np.searchsorted(upto, stop)
         sequence, skipped = sequence[first:last], int(upto[min(first, n_sequence)])
+    symbols = expand(np.arange(base, base + n_rules, dtype=np.uint32), rules, base)
+    sizes = np.concatenate([np.ones(base, dtype=np.int64), lengths])
+    table = np.concatenate([np.arange(base, dtype=np.uint32), symbols])
+    ids, _ = gather(table, np.cumsum(sizes) - sizes, sizes, sequence)
+    return ids if stop is None and not start else ids[start - skipped:max(stop, start) - skipped]
+
+
+def expand(sequence: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
+    """Replaces symbols by the pairs they stand for until only ids are left."""
     while (new := sequence >= base).any():
         at = np.arange(len(sequence)) + np.cumsum(new) - new
         pair = rules[sequence[new] - base]
@@ -176,11 +186,13 @@ def decompress(grammar: bytes, start: int = 0, stop: int | None = None) -> np.nd
         wider[at] = sequence
         wider[at[new]], wider[at[new] + 1] = pair[:, 0], pair[:, 1]
         sequence = wider
-    return sequence if stop is None and not start else sequence[start - skipped:max(stop, start) - skipped]
+    return sequence
 
 
 @functools.cache
 def word_encoder(file_name: str) -> WordEncoder:
+    # Spark already runs a worker on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(Tokenizer.from_file(SparkFiles.get(file_name)))
 
 
