@@ -6,6 +6,6 @@ facts, builds point-in-time features for services, drivers, operators, routes an
 scores them, and profiles and clusters services. Every job is a Spark DataFrame plan.
 """
 
-from fleetpulse.config import ModelConfig, LoadWindow
+from fleetpulse.config import ModelConfig
 
-__all__ = ["ModelConfig", "LoadWindow"]
+__all__ = ["ModelConfig"]

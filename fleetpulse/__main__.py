@@ -10,6 +10,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
 from fleetpulse import jobs
 from fleetpulse.session import local_session
 
@@ -31,9 +34,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding <table>.parquet change files")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    parser.add_argument("--master", default="local[*]", help="only used when no session exists yet")
+    parser.add_argument("--master", help="cores as local[N] for a run outside of spark-submit")
     args = parser.parse_args(argv)
-    spark = local_session("fleetpulse-cli", cores=args.master.removeprefix("local[").removesuffix("]"))
+    if SparkConf().contains("spark.master"):  # set by spark-submit
+        spark = SparkSession.builder.getOrCreate()
+    else:
+        spark = local_session("fleetpulse-cli", cores=(args.master or "local[*]").removeprefix("local[").removesuffix("]"))
     df = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -6,6 +6,8 @@ zone, so results are the same on any cluster.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def minute_diff(start: str | Column, end: str | Column) -> Column:
     return minute_index(end) - minute_index(start)
 
 
+def wall_clock(at: datetime) -> Column:
+    """A constant to compare with wall-clock columns, the same in every session time zone."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_diff(start: str | Column, end: str | Column) -> Column:
     """Calendar days from the date of `start` to the date of `end`."""
     return F.datediff(F.to_date(_c(end)), F.to_date(_c(start)))
@@ -37,12 +44,6 @@ def at_seconds_of_day(day_of: str | Column, seconds: str | Column) -> Column:
     return F.timestamp_add("SECOND", _c(seconds).cast("bigint"), midnight)
 
 
-def seconds_of_day(ts: str | Column) -> Column:
-    """Seconds since midnight of a wall-clock timestamp."""
-    t = _c(ts)
-    return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
-
-
 def season_of_year(ts: str | Column) -> Column:
     """Meteorological season of the timestamp's month: Dec-Feb winter, then spring, summer, autumn."""
     m = F.month(_c(ts))
@@ -58,9 +59,11 @@ def year_month(ts: str | Column) -> Column:
 
 
 def json_true(json_text: str | Column, key: str) -> Column:
-    """1 if the top-level `key` of a JSON text is true (boolean or the string 'true'), else 0."""
-    v = F.get_json_object(_c(json_text), f"$.{key}")
-    return F.when(v == F.lit("true"), F.lit(1)).otherwise(F.lit(0))
+    """1 if the top-level `key` of a JSON object is true (boolean or the string 'true'), else 0, also for invalid JSON."""
+    text = _c(json_text)
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{key}", "string")
+    # The parser stops after the first value, so what follows an object is checked here.
+    return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$") & (value == F.lit("true")), F.lit(1)).otherwise(F.lit(0))
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -73,11 +76,6 @@ def indicator(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
-def int_flag_preserving_null(cond: Column) -> Column:
-    """1 / 0 from a boolean condition, NULL when the condition is NULL."""
-    return F.when(cond.isNull(), F.lit(None).cast("int")).when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
 def contains_code(codes_text: str | Column, code: int, exact: bool = False) -> Column:
     """Whether a comma-joined code text holds `code`.
 

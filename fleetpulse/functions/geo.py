@@ -49,7 +49,8 @@ def box_constants(west: float, south: float, east: float, north: float) -> list[
         n = tuple(side * c for c in n)
         # The foot of the perpendicular lies on the arc when p.u >= 0 and p.v >= 0.
         u, v = _cross(n, a), _cross(b, n)
-        edges.append({f"{name}{axis}": vec[k] for name, vec in (("a", a), ("b", b), ("n", n), ("u", u), ("v", v))
+        # A box without width or height has edges that are single points, and no inside.
+        edges.append({"long": float(a != b)} | {f"{name}{axis}": vec[k] for name, vec in (("a", a), ("b", b), ("n", n), ("u", u), ("v", v))
                       for k, axis in enumerate("xyz")})
     return edges
 
@@ -94,9 +95,9 @@ def nearest_box(lat: str, lng: str, boxes: Sequence[tuple[str, float, float, flo
         cz = f"({p[0]} * e.{v}y - {p[1]} * e.{v}x)"
         return f"atan2(sqrt({cx} * {cx} + {cy} * {cy} + {cz} * {cz}), {dot(v)})"
 
-    edge = (f"CASE WHEN {dot('u')} >= 0 AND {dot('v')} >= 0 THEN asin(least(abs({dot('n')}), 1.0D)) "
+    edge = (f"CASE WHEN e.long > 0 AND {dot('u')} >= 0 AND {dot('v')} >= 0 THEN asin(least(abs({dot('n')}), 1.0D)) "
             f"ELSE least({angle_to('a')}, {angle_to('b')}) END")
-    measure = (f"named_struct('distance_m', CASE WHEN forall(b.edges, e -> {dot('n')} >= 0) THEN 0.0D "
+    measure = (f"named_struct('distance_m', CASE WHEN forall(b.edges, e -> e.long > 0 AND {dot('n')} >= 0) THEN 0.0D "
                f"ELSE array_min(transform(b.edges, e -> {edge})) * {EARTH_RADIUS_M}D END, 'city', b.city)")
     sql = (f"CASE WHEN `{lat}` IS NOT NULL AND `{lng}` IS NOT NULL THEN "
            f"array_min(transform({boxes_literal_sql(boxes)}, b -> {measure})) END")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.config import ModelConfig, epoch_ms
+from fleetpulse.functions.columns import wall_clock
 from fleetpulse.plans import checks, clustering, facts, features, reports, scores
 from fleetpulse.session import new_run_dir
 from fleetpulse.sources import change_log, coerce, layout, warehouse
@@ -29,7 +30,7 @@ class ModelChain:
     and a lost executor costs a re-read rather than a recomputation of every upstream join.
     """
 
-    MATERIALIZED = ("passengers", "service_facts", "stop_visits", "service_stops")
+    MATERIALIZED = ("passengers", "passenger_list", "service_facts", "stop_visits", "service_stops")
 
     def __init__(self, spark: SparkSession, tables_dir: str, cfg: ModelConfig | None = None,
                  tables: Tables | None = None, materialize: bool = True):
@@ -259,7 +260,7 @@ def build_score_history(spark: SparkSession, tables_dir: str, history_path: str
     path = history_path or new_run_dir(spark, "score_history")
     s = m.service_scores
     scores.append_scores(s, FIRST_RUN_AT, path)
-    recent = m.service_facts.filter(F.col("timestamp") >= F.lit(SECOND_RUN_FROM)).select(
+    recent = m.service_facts.filter(F.col("timestamp") >= wall_clock(SECOND_RUN_FROM)).select(
         F.col("id").alias("service_id")).distinct()
     scores.append_scores(s.join(recent, "service_id", "left_semi"), SECOND_RUN_AT, path)
     return path

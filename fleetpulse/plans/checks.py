@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import ModelConfig
-from fleetpulse.functions.columns import contains_code, year_month
+from fleetpulse.functions.columns import contains_code, wall_clock, year_month
 from fleetpulse.plans.facts import excluded_services, scoped_services, service_incident_codes
 from fleetpulse.sources.tables import Tables
 
@@ -21,7 +21,7 @@ def _raw_scoped(t: Tables, cfg: ModelConfig, start: datetime, end: datetime, cir
     """Current services in [start, end] with a past status in the configured countries (country must exist)."""
     c = cfg
     svc = t.current("services", ["route_id", "timestamp", "status"])
-    svc = svc.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") <= F.lit(end))
+    svc = svc.filter((F.col("timestamp") >= wall_clock(start)) & (F.col("timestamp") <= wall_clock(end))
                      & F.col("status").isin(*c.past_statuses))
     routes = t.current("routes", ["primary_site", "circular"])
     if circular_filter:
@@ -49,7 +49,7 @@ def _reconcile(raw: DataFrame, model: DataFrame) -> DataFrame:
 def reconcile_services(t: Tables, cfg: ModelConfig, facts: DataFrame) -> DataFrame:
     """Monthly raw in-scope services against service_facts rows in the same period."""
     raw = _raw_scoped(t, cfg, CHECK_FROM, CHECK_TO)
-    model = facts.filter((F.col("timestamp") >= F.lit(CHECK_FROM)) & (F.col("timestamp") <= F.lit(CHECK_TO)))
+    model = facts.filter((F.col("timestamp") >= wall_clock(CHECK_FROM)) & (F.col("timestamp") <= wall_clock(CHECK_TO)))
     return _reconcile(raw, model.select("timestamp"))
 
 
@@ -59,7 +59,7 @@ def reconcile_stop_visits(t: Tables, cfg: ModelConfig, visits: DataFrame, facts:
     raw = t.current("ontime", ["service_id"]).join(svc, "service_id")
     ts = facts.groupBy(F.col("id").alias("service_id")).agg(F.first("timestamp").alias("timestamp"))
     model = visits.select("service_id").join(ts, "service_id").filter(
-        (F.col("timestamp") >= F.lit(CHECK_FROM)) & (F.col("timestamp") <= F.lit(CHECK_TO)))
+        (F.col("timestamp") >= wall_clock(CHECK_FROM)) & (F.col("timestamp") <= wall_clock(CHECK_TO)))
     return _reconcile(raw.select("timestamp"), model.select("timestamp"))
 
 

@@ -119,7 +119,7 @@ def _same_prototypes(a, b, tol: float = 1e-9) -> bool:
 
 
 def k_prototypes(rows: DataFrame, k: int = 5, max_iter: int = 100, gamma: float | None = None, seed: int = 42,
-                 numeric: Sequence[str] = NUMERIC, categorical: Sequence[str] = CATEGORICAL) -> DataFrame:
+                 numeric: Sequence[str] = NUMERIC, categorical: Sequence[str] = tuple(CATEGORICAL + TARGETS)) -> DataFrame:
     """Cluster mixed rows around k prototypes (Huang 1998): squared distance on numbers plus gamma per mismatch.
 
     Each round assigns rows to the nearest prototype (the prototypes are k small literals) and
@@ -128,12 +128,16 @@ def k_prototypes(rows: DataFrame, k: int = 5, max_iter: int = 100, gamma: float
     """
     data = rows.select(*[F.col(c) for c in rows.columns],
                        *[F.col(c).cast("double").alias(f"__n_{c}") for c in numeric],
-                       *[F.col(c).cast("string").alias(f"__c_{c}") for c in categorical]).dropna(
-        subset=[f"__n_{c}" for c in numeric])
+                       *[F.col(c).cast("string").alias(f"__c_{c}") for c in categorical])
+    # A missing number stands at the column's mean, so that every row gets a cluster.
+    means = data.agg(*[F.avg(f"__n_{c}").alias(c) for c in numeric]).first()
+    data = data.fillna({f"__n_{c}": means[c] or 0.0 for c in numeric})
     if gamma is None:
-        st = data.agg(*[F.stddev_pop(c).alias(c) for c in numeric]).collect()[0]
+        st = data.agg(*[F.stddev_pop(f"__n_{c}").alias(c) for c in numeric]).collect()[0]
         gamma = 0.5 * (sum((st[c] or 0.0) for c in numeric) / max(1, len(numeric))) or 1.0
-    seeds = data.orderBy(F.xxhash64("service_id", F.lit(seed))).limit(k).collect()
+    # Seeds differ from each other and depend on their values only, not on the order of rows.
+    values = [f"__n_{c}" for c in numeric] + [f"__c_{c}" for c in categorical]
+    seeds = data.select(*values).distinct().orderBy(F.xxhash64(*values, F.lit(seed)), *values).limit(k).collect()
     protos = [({c: r[f"__n_{c}"] for c in numeric}, {c: r[f"__c_{c}"] for c in categorical}) for r in seeds]
 
     def assign(df: DataFrame, protos) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Dependency order: passenger_list -> service_facts -> stop_visits -> service_stops.  Every
 function takes current tables and returns a lazy DataFrame; nothing is collected except the
-size-checked city lookup and a two-number date range.
+city lookup and a two-number date range.
 """
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import ModelConfig
-from fleetpulse.functions.columns import (at_seconds_of_day, contains_code, indicator, minute_diff)
+from fleetpulse.functions.columns import (at_seconds_of_day, contains_code, indicator, minute_diff, wall_clock)
 from fleetpulse.functions.geo import nearest_box
 from fleetpulse.operators.intervals import interval_join
 from fleetpulse.operators.numbering import global_row_number
 from fleetpulse.sources.tables import Tables
 
-# Largest city lookup that is inlined into the nearest-city projection.
-MAX_CITY_BOXES = 20_000
+# City boxes inlined into one nearest-city projection; more cities are measured in blocks of this size.
+CITY_BLOCK = 20_000
 
 SERVICE_COLUMNS = [
     "id", "route_id", "track_id", "plan_id", "vehicle", "provider", "timestamp", "arrival_address",
@@ -38,21 +38,20 @@ def route_centroids(t: Tables) -> DataFrame:
 
 
 def city_boxes(t: Tables) -> list[tuple[str, float, float, float, float]]:
-    """City boxes with all four bounds, collected after checking the lookup stays small."""
+    """City boxes with all four bounds, by name."""
     boxes = (t.lookup("city_coordinates")
              .filter(F.col("west").isNotNull() & F.col("south").isNotNull()
                      & F.col("east").isNotNull() & F.col("north").isNotNull())
              .select("city", "west", "south", "east", "north"))
-    rows = boxes.limit(MAX_CITY_BOXES + 1).collect()
-    if len(rows) > MAX_CITY_BOXES:
-        raise ValueError(f"city lookup has more than {MAX_CITY_BOXES} boxes; split it by region first")
-    return sorted((r["city"], r["west"], r["south"], r["east"], r["north"]) for r in rows)
+    return sorted((r["city"], r["west"], r["south"], r["east"], r["north"]) for r in boxes.collect())
 
 
 def nearest_city(t: Tables, centroids: DataFrame | None = None) -> DataFrame:
     """Per route with a centre: the city whose box is geodesically nearest (0 inside), ties to the least name."""
     c = centroids if centroids is not None else route_centroids(t)
-    best = nearest_box("lat", "lng", city_boxes(t))
+    boxes = city_boxes(t)
+    blocks = [nearest_box("lat", "lng", boxes[k:k + CITY_BLOCK]) for k in range(0, max(len(boxes), 1), CITY_BLOCK)]
+    best = F.least(*blocks) if len(blocks) > 1 else blocks[0]
     return (c.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
             .select("route_id", best.alias("best"))
             .select("route_id", F.col("best.city").alias("city"), F.col("best.distance_m").alias("distance_m")))
@@ -90,7 +89,7 @@ def scoped_services(t: Tables, cfg: ModelConfig, columns: list[str], statuses: t
     `require_country`) `country_name`, keeping only sites whose country exists.
     """
     svc = t.current("services", sorted(set(columns) | {"route_id", "timestamp", "status"}))
-    svc = svc.filter((F.col("timestamp") >= F.lit(cfg.start_date)) & F.col("status").isin(*statuses))
+    svc = svc.filter((F.col("timestamp") >= wall_clock(cfg.start_date)) & F.col("status").isin(*statuses))
     routes = t.current("routes", ["primary_site", "circular"]).filter(~F.col("circular"))
     sites = t.current("sites", ["country_id"]).filter(F.col("country_id").isin(*cfg.countries))
     out = (svc.join(routes.select(F.col("id").alias("route_id"), F.col("primary_site"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import ModelConfig
 from fleetpulse.functions.columns import (contains_code, day_diff, indicator, json_true, minute_diff, ratio,
-                                          season_of_year)
+                                          season_of_year, wall_clock)
 from fleetpulse.operators.history import day_number, history_sums
 from fleetpulse.plans.facts import scoped_services
 from fleetpulse.sources.tables import Tables
@@ -179,7 +179,7 @@ def future_service_features(t: Tables, cfg: ModelConfig, facts: DataFrame, stops
     """
     cols = ["id", "route_id", "timestamp", "departure_timestamp", "status"]
     svc = scoped_services(t, cfg, cols, cfg.future_statuses, require_country=True)
-    svc = svc.filter(F.col("timestamp") > F.lit(cfg.as_of))
+    svc = svc.filter(F.col("timestamp") > wall_clock(cfg.as_of))
     sa = t.current("service_assignation", ["service_id", "driver"]).filter(F.col("driver").isNotNull())
     rows = svc.join(sa.select(F.col("service_id").alias("id"), F.col("driver").alias("driver_id")), "id")
     probes = rows.select(F.col("id").alias("service_id"), "driver_id", "route_id", "timestamp", "country_id",

@@ -48,14 +48,17 @@ def route_occupancy_by_month(facts: DataFrame) -> DataFrame:
                     ratio(F.col("boarded"), F.col("expected")).alias("show_rate"))
 
 
-def approx_distinct_riders_per_route(t: Tables, relative_sd: float = 0.01) -> DataFrame:
-    """Per route of the service and month of boarding: approximate distinct riders (HyperLogLog++) and exact boardings."""
+def approx_distinct_riders_per_route(t: Tables) -> DataFrame:
+    """Per route of the service and month of boarding: distinct riders and boardings.
+
+    Boardings are summed per rider first, so the riders of a busy route are counted in many tasks, and exactly.
+    """
     tc = t.current("ticket_consumptions", ["booking_id", "service_id", "timestamp", "error"]).filter(~F.col("error"))
     bk = t.current("bookings", ["user_id"]).select(F.col("id").alias("booking_id"), "user_id")
     sv = t.current("services", ["route_id"]).select(F.col("id").alias("service_id"), "route_id")
     j = tc.join(bk, "booking_id").join(sv, "service_id")
-    return j.groupBy("route_id", year_month("timestamp").alias("year_month")).agg(
-        F.approx_count_distinct("user_id", relative_sd).alias("riders"), F.count(F.lit(1)).alias("boardings"))
+    per_rider = j.groupBy("route_id", year_month("timestamp").alias("year_month"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_rider.groupBy("route_id", "year_month").agg(F.count("user_id").alias("riders"), F.sum("n").alias("boardings"))
 
 
 def approx_delay_quantiles_per_route(stops: DataFrame, accuracy: int = 10_000) -> DataFrame:

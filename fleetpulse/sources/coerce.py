@@ -12,8 +12,8 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def parse_decimal(text: Column) -> Column:
-    """Double value of a decimal text (surrounding blanks ignored); NULL when the text is not a decimal."""
-    t = F.trim(text)
+    """Double value of a decimal text (surrounding white space ignored); NULL when the text is not a decimal."""
+    t = F.regexp_replace(text, r"^[\s\h]+|[\s\h]+$", "")
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
