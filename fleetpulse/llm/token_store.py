@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from fleetpulse.llm.text_arrays import runs, word_hashes
 
 #: A shard is closed once it holds this many ids.
-SHARD_IDS = 1 << 20
+SHARD_IDS = 1 << 19
 MAGIC = b"RPG1"
 LEAST_REPEATS = 4
 ROUNDS = 12
@@ -38,6 +38,7 @@ SHARDS = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("start_in_part
 # Texts of Latin letters are split here; any other text goes to the tokenizer whole.
 LATIN = 0x250
 NOT_LATIN = regex.compile(r"[^\x00-\u024F]|İ")
+WORDS_PER_LINE = 1000
 SPACE, LETTER, DIGIT, OTHER = range(4)
 KINDS = np.array([SPACE if regex.match(r"\s", chr(c)) else LETTER if regex.match(r"\p{L}", chr(c)) else DIGIT if regex.match(r"\p{N}", chr(c)) else OTHER
                   for c in range(LATIN)], dtype=np.uint8)
@@ -53,6 +54,8 @@ class WordEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
+        self.last = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        self.last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -77,11 +80,11 @@ class WordEncoder:
         slots = [self.slots.get(h, -1) for h in hashes.tolist()]
         new = [k for k, s in enumerate(slots) if s < 0]
         if new:
-            encoded = self.tokenizer.encode_batch_fast([joined[starts[first[k]]:ends[first[k]]] for k in new], add_special_tokens=False)
-            for k, e in zip(new, encoded, strict=True):
+            ids, sizes = self._encode_words([joined[starts[first[k]]:ends[first[k]]] for k in new])
+            for k in new:
                 slots[k] = self.slots[int(hashes[k])] = len(self.slots)
-            self.ids.append(np.array([i for e in encoded for i in e.ids], dtype=np.uint32))
-            self.sizes.append(np.array([len(e.ids) for e in encoded], dtype=np.int64))
+            self.ids.append(ids)
+            self.sizes.append(sizes)
         table, sizes = np.concatenate(self.ids), np.concatenate(self.sizes)
         self.ids, self.sizes = [table], [sizes]
         flat, upto = gather(table, np.cumsum(sizes) - sizes, sizes, np.array(slots, dtype=np.int64)[which])
@@ -90,6 +93,16 @@ class WordEncoder:
         return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids one after another and their numbers, encoded many words to a text: a word's last token is marked as such."""
+        lines = [" ".join(words[k:k + WORDS_PER_LINE]) for k in range(0, len(words), WORDS_PER_LINE)]
+        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer splits words differently")
+        return ids, np.diff(ends, prepend=0)
+
+
 def split_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of words: runs of letters, single digits, runs of other signs, and the endings 's 't 're 've 'm 'll 'd.
 
@@ -218,7 +231,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         for batch in batches:
             ids, texts = batch.columns
-            for a, b in runs(texts):
+            for a, b in runs(texts, 1 << 20):
                 encoded = encoder.encode([t or "" for t in texts.slice(a, b - a).to_pylist()])
                 for doc, found in zip(ids.slice(a, b - a).to_pylist(), encoded, strict=True):
                     doc_ids.append(doc)
