@@ -14,7 +14,7 @@ import pyarrow as pa
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 #: Arrow batches are worked on in runs of documents of about this many bytes.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 
 #: The ASCII white space that separates words; all other bytes belong to words.
 NOT_SPACE = np.ones(256, dtype=bool)
