@@ -63,9 +63,12 @@ def exact_median(df: DataFrame, col: str) -> float | None:
 
 
 def feature_histograms(rows: DataFrame, cols: Sequence[str] = NUMERIC, bins: int = 20) -> DataFrame:
-    """Equal-width histograms (empty bins included) and the median of each numeric column."""
+    """Equal-width histograms (empty bins included) and the median of each numeric column.
+
+    A column without values has no bins.
+    """
     spark = rows.sparkSession
-    out = None
+    out = spark.createDataFrame([], "column string, bin int, lower double, upper double, rows bigint, median double")
     for c in cols:
         st = rows.agg(F.min(c).cast("double").alias("lo"), F.max(c).cast("double").alias("hi")).collect()[0]
         lo, hi = st["lo"], st["hi"]
@@ -81,7 +84,7 @@ def feature_histograms(rows: DataFrame, cols: Sequence[str] = NUMERIC, bins: int
             F.lit(c).alias("column"), "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
             (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), F.lit(median).cast("double").alias("median"))
-        out = h if out is None else out.unionByName(h)
+        out = out.unionByName(h)
     return out
 
 

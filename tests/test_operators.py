@@ -14,6 +14,7 @@ from fleetpulse.operators.intervals import interval_join
 from fleetpulse.operators.merge import merge_upsert
 from fleetpulse.operators.numbering import global_row_number
 from fleetpulse.operators.scoring import Weight, linear_score
+from fleetpulse.plans.clustering import feature_histograms
 from fleetpulse.sources.change_log import changed_since, latest_per_key, snapshot_as_of
 
 
@@ -271,3 +272,10 @@ def test_fuzzy_graph_matches_numpy(spark):
     assert set(got) == set(want)
     for key, w in want.items():
         assert got[key] == pytest.approx(w, rel=1e-6, abs=1e-9)
+
+
+def test_histograms_of_columns_with_and_without_values(spark):
+    rows = spark.createDataFrame([(0.0, None), (1.0, None), (4.0, None)], "a double, b double")
+    got = [tuple(r) for r in feature_histograms(rows, ["a", "b"], bins=2).orderBy("bin").collect()]
+    assert got == [("a", 1, 0.0, 2.0, 2, 1.0), ("a", 2, 2.0, 4.0, 1, 1.0)]
+    assert feature_histograms(rows.limit(0), ["a", "b"]).collect() == []
