@@ -1,8 +1,8 @@
 """A document quality classifier: a convolutional network over bytes, in NumPy.
 
 Every byte is read together with one more bit: whether the six bytes that end here also occurred up
-to LAGS bytes earlier, which marks repetition.  Learned filters look at overlapping chunks of CHUNK
-bytes over the whole document, the strongest response of each filter is kept, and a logistic layer
+to LAGS bytes earlier, which marks repetition.  Learned filters read every byte of overlapping chunks
+of CHUNK bytes over the whole document, the strongest response of each filter is kept, and a logistic layer
 combines them into one probability.
 """
 
@@ -19,16 +19,15 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.text_arrays import runs, utf8_buffer
 
 FILTERS = 8
-#: A filter reads every second byte of its chunk; chunks start four bytes apart.
-TAPS, GAP, STRIDE = 16, 2, 4
-CHUNK = TAPS * GAP
+#: A filter reads every byte of its chunk; chunks start STRIDE bytes apart.
+CHUNK, STRIDE = 32, 4
 LAGS = 24
 SYMBOLS = 512
 
 
 @dataclass
 class Network:
-    filters: np.ndarray  # taps x symbols x filters
+    filters: np.ndarray  # chunk x symbols x filters
     bias: np.ndarray
     weights: np.ndarray
     offset: np.ndarray
@@ -60,8 +59,8 @@ def responses(network: Network, symbols: np.ndarray, starts: np.ndarray, sizes:
     at = (np.arange(chunks.sum()) - np.repeat(first, chunks)) * STRIDE + np.repeat(starts, chunks)
     total = np.zeros((len(at), FILTERS), dtype=np.float32)
     reach = np.append(symbols, np.zeros(CHUNK, dtype=symbols.dtype))
-    for k in range(TAPS):
-        total += network.filters[k].take(reach[at + k * GAP], axis=0)
+    for k in range(CHUNK):
+        total += network.filters[k].take(reach[at + k], axis=0)
     return total, at, first
 
 
@@ -73,7 +72,7 @@ def fit(samples: list[tuple[str, int]], epochs: int = 10, batch: int = 32, rate:
     random = np.random.default_rng(seed)
     known = [label for _, label in samples]
     share = np.clip(np.mean(known), 1e-3, 1 - 1e-3) if known else 0.5
-    values = [random.normal(0, 0.1, (TAPS, SYMBOLS, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
+    values = [random.normal(0, 0.1, (CHUNK, SYMBOLS, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
               np.where(np.arange(FILTERS) % 4 < 3, -0.5, 0.5).astype(np.float32), np.array([np.log(share / (1 - share))], np.float32)]
     if len(set(known)) < 2:
         return Network(values[0], values[1], np.zeros(FILTERS, np.float32), values[3])
@@ -93,8 +92,8 @@ def fit(samples: list[tuple[str, int]], epochs: int = 10, batch: int = 32, rate:
             to_hidden = error[:, None] * network.weights * (hidden > 0)
             slopes = [1e-5 * values[0], to_hidden.sum(axis=0), hidden.T @ error, error.sum(keepdims=True)]
             reach = np.append(read, np.zeros(CHUNK, dtype=read.dtype))
-            for k in range(TAPS):
-                np.add.at(slopes[0][k], (reach[at[best] + k * GAP], np.arange(FILTERS)), to_hidden)
+            for k in range(CHUNK):
+                np.add.at(slopes[0][k], (reach[at[best] + k], np.arange(FILTERS)), to_hidden)
             step += 1
             now = rate * (1 - epoch / epochs)
             for v, m, s, g in zip(values, means, squares, slopes, strict=True):

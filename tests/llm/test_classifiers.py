@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -24,6 +25,23 @@ def test_quality_of_held_out_texts():
     assert sum((s >= 0.3) == bool(y) for s, (_, y) in zip(scores, rows[300:], strict=True)) >= 95
 
 
+def test_quality_filters_read_every_byte():
+    rng = np.random.default_rng(6)
+    filters = rng.normal(size=(quality.CHUNK, quality.SYMBOLS, quality.FILTERS)).astype(np.float32)
+    network = quality.Network(filters, np.zeros(quality.FILTERS), np.zeros(quality.FILTERS), np.zeros(1))
+    text = rng.permutation(np.arange(1, 102)).astype(np.uint8)  # no byte twice, so that nothing counts as repeated
+
+    def responses(data: np.ndarray) -> np.ndarray:
+        read, starts = quality.symbols(data, np.array([0, len(data)]))
+        return quality.responses(network, read, starts, np.array([len(data)]))[0]
+
+    before = responses(text)
+    for k in range(len(text)):
+        changed = text.copy()
+        changed[k] = 200
+        assert (responses(changed) != before).any(), f"byte {k} is not read"
+
+
 def test_quality_without_labels_and_odd_texts():
     scores = quality.score_texts(quality.fit([]), pa.array([None, "", "a", "word " * 300_000]))
     assert scores.tolist() == pytest.approx([0.5] * 4, abs=1e-3)
