@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.numbering import global_row_number
+from fleetpulse.operators.principal_axes import feature_products, principal_axes
 
 CATEGORICAL = ["season_of_year", "month_of_year", "day_of_week", "hour_of_day", "driver_id", "operator_id", "route_id"]
 NUMERIC = ["perc_pressed_play_driver", "num_past_services_driver"]
@@ -224,30 +225,39 @@ def cluster_score_summary(labels: DataFrame, latest_scores: DataFrame, bins: int
 
 # ---------------------------------------------------------------- two-dimensional views
 
-def embedding_2d(rows: DataFrame, hashed_width: int = 256, seed: int = 42) -> DataFrame:
+def embedding_2d(rows: DataFrame) -> DataFrame:
     """Two coordinates per row for the categorical, numeric and united views.
 
-    Categorical: principal components of the category indicators, feature-hashed to a fixed
-    width so the covariance matrix stays `hashed_width` squared however many drivers and routes
-    there are.  Numeric: the two z-scores.  United: principal components of both blocks side by
-    side.  PCA fits one covariance aggregate; only the small projection matrix reaches the driver.
-    Output is long: one row per input row and view.
+    Categorical: principal components of the category indicators, one for each value of each
+    column however many drivers and routes there are.  Numeric: the two z-scores.  United:
+    principal components of both blocks side by side.  Output is long: one row per input row and view.
     """
-    from pyspark.ml.feature import PCA, FeatureHasher, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
     scaled = standard_scaled(rows, NUMERIC, rows.columns)
-    text = scaled.select(*[F.col(c) for c in scaled.columns if c not in CATEGORICAL + TARGETS],
-                         *[F.col(c).cast("string").alias(c) for c in CATEGORICAL + TARGETS])
-    hashed = FeatureHasher(inputCols=CATEGORICAL + TARGETS, outputCol="cat", numFeatures=hashed_width).transform(text)
-    both = VectorAssembler(inputCols=["cat"] + [f"{c}_z" for c in NUMERIC], outputCol="all").transform(hashed)
-    cat_model = PCA(k=2, inputCol="cat", outputCol="cat_xy").fit(both)
-    all_model = PCA(k=2, inputCol="all", outputCol="all_xy").fit(both)
-    out = all_model.transform(cat_model.transform(both))
-    views = F.array(
-        F.struct(F.lit("categorical").alias("view"), vector_to_array("cat_xy").alias("xy")),
-        F.struct(F.lit("numeric").alias("view"),
-                 F.array(*[F.col(f"{c}_z") for c in NUMERIC]).alias("xy")),
-        F.struct(F.lit("united").alias("view"), vector_to_array("all_xy").alias("xy")))
-    return out.select("service_id", "driver_id", F.explode(views).alias("v")).select(
-        "service_id", "driver_id", "v.view", F.col("v.xy")[0].alias("x"), F.col("v.xy")[1].alias("y"))
+    categories = {c: F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in CATEGORICAL + TARGETS}
+    numbers = {f"{c}_z": F.col(f"{c}_z") for c in NUMERIC}
+    entries = F.array(*[F.struct(f.alias("feature"), F.lit(1.0).alias("value")) for f in categories.values()],
+                      *[F.struct(F.lit(c).alias("feature"), v.alias("value")) for c, v in numbers.items()])
+    known = F.filter(entries, lambda e: e["feature"].isNotNull() & e["value"].isNotNull())
+    products = feature_products(scaled.select(known.alias("entries")), "entries")
+    is_number = lambda c: F.col(c).isin(*numbers)
+    axes = {"categorical": principal_axes(products.where(~is_number("a") & ~is_number("b"))), "united": principal_axes(products)}
+
+    weights = axes["united"].select("feature", F.array("x", "y").alias("united")).join(
+        axes["categorical"].select("feature", F.array("x", "y").alias("categorical")), "feature", "left")
+    of_numbers = {r["feature"]: r["united"] for r in weights.where(is_number("feature")).collect()}
+    placed = scaled
+    for c, feature in categories.items():
+        placed = placed.withColumn("feature", feature).join(weights, "feature", "left").drop("feature").withColumnsRenamed(
+            {view: f"__{view}_{c}" for view in axes})
+
+    def place(view: str, k: int) -> Column:
+        parts = [F.col(f"__{view}_{c}")[k] for c in categories]
+        if view == "united":
+            parts += [v * F.lit(of_numbers[c][k]) for c, v in numbers.items() if c in of_numbers]
+        return sum((F.coalesce(p, F.lit(0.0)) for p in parts), F.lit(0.0))
+
+    views = F.array(*[F.struct(F.lit(view).alias("view"), x.alias("x"), y.alias("y")) for view, x, y in [
+        ("categorical", place("categorical", 0), place("categorical", 1)),
+        ("numeric", *numbers.values()),
+        ("united", place("united", 0), place("united", 1))]])
+    return placed.select("service_id", "driver_id", F.explode(views).alias("v")).select("service_id", "driver_id", "v.*")

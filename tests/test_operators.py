@@ -229,6 +229,33 @@ def test_embedding_views(spark):
     assert var(xs) >= var(ys) - 1e-9
 
 
+def test_embedding_keeps_many_categories_apart(spark):
+    import numpy as np
+    from fleetpulse.plans.clustering import CATEGORICAL, NUMERIC, TARGETS, embedding_2d
+    rng = random.Random(12)
+    names = CATEGORICAL + TARGETS
+    rows = []
+    for i in range(900):
+        kind = rng.random() < 0.4
+        levels = {c: rng.randint(0, 2) if rng.random() < 0.5 else int(kind) for c in names}
+        levels |= {"driver_id": i % 400, "route_id": rng.randint(0, 300)}
+        rows.append((i, *[levels[c] for c in names], rng.random() + kind, rng.randint(0, 40)))
+    df = spark.createDataFrame(rows, ["service_id", *names, *NUMERIC])
+    out = {(r.service_id, r.view): (r.x, r.y) for r in embedding_2d(df).collect()}
+    assert len(out) == 3 * len(rows)
+
+    table = np.array([r[1:] for r in rows], dtype=float)
+    indicators = np.column_stack([table[:, k] == v for k in range(len(names)) for v in np.unique(table[:, k])]).astype(float)
+    numbers = table[:, len(names):]
+    scaled = (numbers - numbers.mean(axis=0)) / numbers.std(axis=0)
+    assert indicators.shape[1] > 650
+    for view, block in (("categorical", indicators), ("united", np.column_stack([indicators, scaled]))):
+        _, axes = np.linalg.eigh(np.cov(block.T))
+        for k in (0, 1):
+            wanted, got = block @ axes[:, -1 - k], np.array([out[(i, view)][k] for i in range(len(rows))])
+            assert min(abs(wanted - got).max(), abs(wanted + got).max()) < 1e-4
+
+
 def test_fuzzy_graph_matches_numpy(spark):
     import numpy as np
     from fleetpulse.operators.fuzzy_graph import fuzzy_graph
