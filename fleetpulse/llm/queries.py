@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,20 @@ from pyspark.sql import functions as F
 from fleetpulse.llm import (
     decontamination,
     exact_dedup,
+    languages,
+    manifest,
     mixing,
     near_duplicates,
     personal_data,
     quality,
     samples,
+    token_alignment,
     token_counts,
     token_store,
     toxicity,
     warc,
 )
+from fleetpulse.llm.written import written
 from fleetpulse.session import new_run_dir
 
 
@@ -112,3 +117,40 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return spans.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A Merkle root over all documents, each document's proof, and whether its claimed text still leads to the root.
+
+    As a trial of the proofs, a third of the documents claim their text in lower case (A to Z only).
+    """
+    docs = table(spark, sf_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.pmod(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")), F.lit(3)) == 0
+    leaf = manifest.field_digest(*fields, F.col("text"))
+    leaves = docs.select(F.col("lang").alias("tree"), F.col("doc_id").cast("long").alias("id"), leaf.alias("digest"),
+                         F.when(tampered, manifest.field_digest(*fields, lower)).alias("claimed"))
+    proved = manifest.build_manifest(leaves.withColumn("claimed", F.coalesce("claimed", "digest")), ["id", "digest"])
+    return proved.withColumnRenamed("id", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main language of every document, learned from those that are not held out."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = samples.held_out("doc_id", 4, 2)
+    model = languages.learn_languages(docs.where("text is not null"), docs.where(~held_out & F.col("text").isNotNull()))
+    return languages.find_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", F.col("language.lang").alias("lang_pred"), F.col("language.share").alias("score"))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are in all documents."""
+    files = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(table(spark, sf_dir, "documents"), *files)
+    # The groups are kept as a digest only; they are longer than the texts.
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    kept = written(spark, aligned.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256")), "aligned-tokens")
+    links = F.size("links").cast("long")
+    return token_alignment.count_links(kept, *files).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), "n_best", "count_sum", "groups_sha256")
