@@ -89,7 +89,9 @@ def placed(leaves: DataFrame, order: list[str]) -> DataFrame:
 
     Rows are sorted across tasks; the numbers of rows per tree and task then give each task's first place.
     """
-    laid = written(leaves.sparkSession, leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+    spark = leaves.sparkSession
+    # Written first, as the ranges are chosen in a pass of its own that would digest every row again.
+    laid = written(spark, written(spark, leaves, "manifest-rows").repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
                    .withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}), "manifest-leaves")
     # One row for each task and tree that meet.
     parts = laid.groupBy("tree", "part").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
@@ -116,6 +118,14 @@ def _levels(size: int) -> int:
     return levels
 
 
+def _height(size: int) -> int:
+    """Levels of a whole tree of `size` leaves above these."""
+    height = 0
+    while size > 1:
+        size, height = -(-size // FAN_OUT), height + 1
+    return height
+
+
 def _climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -144,12 +154,14 @@ def _prove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(len(batch)):
             size, leaves, claimed = (batch[c][row].as_py() for c in ("size", "digests", "claimed"))
             levels, count = _levels(size), len(leaves)
-            proofs, roots = [""] * count, [""] * count
+            proofs, roots, subroot = [""] * count, [""] * count, ""
             for place, steps in sweep_down(sweep_up(leaves, levels), levels, batch["steps"][row].as_py()):
                 proofs[place] = digest_of("".join([s["before"] + s["after"] for s in steps]))
                 roots[place] = fold(claimed[place], steps)
+                if not place:
+                    subroot = fold(leaves[0], steps[:_height(size)])
             yield pa.RecordBatch.from_arrays(
-                [batch["ids"][row].values, pa.array(leaves), pa.array([batch["subroot"][row].as_py()] * count, pa.string()),
+                [batch["ids"][row].values, pa.array(leaves), pa.array([subroot] * count),
                  pa.array(proofs), pa.array(roots)], ["id", "leaf", "subroot", "proof_sha256", "folded_root"])
 
 
@@ -195,9 +207,8 @@ def build_manifest(leaves: DataFrame, order: list[str]) -> DataFrame:
 
     start = roots.select("tree", F.lit(0).cast("long").alias("place"), F.array().cast(STEPS_DDL).alias("steps"))
     of_trees = names.join(descend(top_sweeps, start).drop("tree"), "place").select(
-        F.col("name").alias("tree"), F.lit(0).cast("long").alias("place"), "steps", F.col("digest").alias("subroot"))
-    last = _handed_down(sweeps[0], descend(sweeps[1:], of_trees.drop("subroot"))).alias("b")
-    last = last.join(of_trees.alias("t"), F.col("b.tree").eqNullSafe(F.col("t.tree"))).selectExpr(
-        "b.size", "b.leaves.digest as digests", "b.leaves.claimed as claimed", "b.leaves.id as ids", "b.steps", "t.subroot")
+        F.col("name").alias("tree"), F.lit(0).cast("long").alias("place"), "steps")
+    last = _handed_down(sweeps[0], descend(sweeps[1:], of_trees)).selectExpr(
+        "size", "leaves.digest as digests", "leaves.claimed as claimed", "leaves.id as ids", "steps")
     return last.mapInArrow(_prove, "id long, leaf string, subroot string, proof_sha256 string, folded_root string").select(
         "id", "leaf", "subroot", F.lit(root).alias("root"), "proof_sha256", "folded_root")
