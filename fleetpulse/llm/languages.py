@@ -15,12 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.text_arrays import LOWER, runs, utf8_buffer, word_bounds
 
-#: Documents learned from per language.
+#: Documents learned from per language, in the mean.
 SAMPLE = 400
 #: Sequences of this many bytes are counted, in 2**BITS buckets.
 WIDTH = 4
@@ -79,14 +79,15 @@ def _sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 
 
 def learn_languages(docs: DataFrame, known: DataFrame, sample: int = SAMPLE, id_column: str = "doc_id", text_column: str = "text") -> LanguageModel:
-    """A model from at most `sample` whole documents of each language.
+    """A model from about `sample` whole documents of each language, or all if it has fewer.
 
     `known` lists ids and their `lang`; null languages are left out.  The choice follows a hash of the ids.
     Sequences are counted where the texts are; only the counts, one per language and bucket, are gathered.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(id_column), id_column)
-    chosen = (known.where("lang is not null").select(id_column, "lang").distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).drop("place"))
+    known = known.where("lang is not null").select(id_column, "lang")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    share = F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) / float(1 << 30)
+    chosen = known.join(F.broadcast(sizes), "lang").where(share < sample / F.col("n")).select(id_column, "lang").distinct()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -107,7 +108,7 @@ def learn_languages(docs: DataFrame, known: DataFrame, sample: int = SAMPLE, id_
             at = np.flatnonzero(both)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at), pa.array(both[at])], ["lang", "bucket", "n"])
 
-    # At most `sample` ids per language are broadcast.
+    # About `sample` ids per language are broadcast.
     rows = docs.select(id_column, F.col(text_column).alias("text")).join(F.broadcast(chosen), id_column).select("lang", "text")
     counts = rows.mapInArrow(counted, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())

@@ -30,6 +30,8 @@ from fleetpulse.llm.token_store import gather
 
 #: Words remembered per worker process before it starts anew.
 REMEMBERED = 400_000
+#: Links whose counts are added up at once.
+LINKS_AT_ONCE = 1 << 19
 #: Words encoded as one line.
 WORDS_PER_LINE = 1000
 
@@ -260,9 +262,14 @@ def count_links(aligned: DataFrame, tokenizer_file: str, model_file: str) -> Dat
 
     def totals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for links in batches:
-            ends = links.offsets.to_numpy()
-            upto = np.concatenate([np.zeros((1, 2), dtype=np.int64), np.cumsum(shared.value[links.values.to_numpy()[ends[0]:ends[-1]]], axis=0)])
-            best, total = (upto[ends[1:] - ends[0]] - upto[ends[:-1] - ends[0]]).T
-            yield pa.StructArray.from_arrays([pa.array(best), pa.array(total)], ["n_best", "count_sum"])
+            ends, values = links.offsets.to_numpy(), links.values.to_numpy()
+            found, row = np.zeros((len(links), 2), dtype=np.int64), 0
+            while row < len(links):
+                # Whole texts of about LINKS_AT_ONCE links, or one longer text.
+                after = max(int(np.searchsorted(ends, ends[row] + LINKS_AT_ONCE, side="right")) - 1, row + 1)
+                upto = np.concatenate([np.zeros((1, 2), dtype=np.int64), np.cumsum(shared.value[values[ends[row]:ends[after]]], axis=0)])
+                found[row:after] = np.diff(upto[ends[row:after + 1] - ends[row]], axis=0)
+                row = after
+            yield pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["n_best", "count_sum"])
 
     return aligned.withColumn("totals", F.arrow_udf(totals, "struct<n_best: bigint, count_sum: bigint>")("links")).select("*", "totals.*").drop("totals")
