@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import ModelConfig, epoch_ms
 from fleetpulse.functions.columns import wall_clock
 from fleetpulse.plans import checks, clustering, facts, features, reports, scores
-from fleetpulse.session import new_run_dir
+from fleetpulse.session import new_run_dir, written
 from fleetpulse.sources import change_log, coerce, layout, warehouse
 from fleetpulse.sources.tables import Tables
 
@@ -462,8 +462,7 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _cluster_input(spark, tables_dir).checkpoint()
-    labels = clustering.k_prototypes(rows).select("service_id", "cluster")
+    labels = dbscan_clusters(spark, tables_dir).select("service_id", "cluster")
     return clustering.cluster_score_summary(labels, scores.latest_scores(spark.read.parquet(
         build_score_history(spark, tables_dir))))
 
@@ -519,16 +518,27 @@ def knn_dice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dice_neighbours(encoded, "active", 150, ["service_id", "driver_id"])
 
 
-def embedding_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two coordinates per clustering row for the categorical, numeric and united views."""
-    return clustering.embedding_2d(_cluster_input(spark, tables_dir).checkpoint())
+def _service_graphs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    rows = _cluster_input(spark, tables_dir).checkpoint()
+    return rows, {view: written(spark, graph, f"{view}-graph") for view, graph in clustering.service_graphs(rows).items()}
 
 
 def fuzzy_neighbour_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Symmetric membership graph over the scaled numeric features (15 neighbours), one row per location pair."""
-    from fleetpulse.operators.fuzzy_graph import fuzzy_graph
-    from fleetpulse.operators.neighbours import knn_distances_2d
-    scaled = clustering.standard_scaled(_cluster_input(spark, tables_dir)).checkpoint()
-    edges = knn_distances_2d(scaled, "perc_pressed_play_driver_z", "num_past_services_driver_z", 15,
-                             ["service_id", "driver_id"], neighbours=True)
-    return fuzzy_graph(edges, 15)
+    """Which services are alike, by their categories and by their numbers, as weighted pairs."""
+    return clustering.listed_graphs(_service_graphs(spark, tables_dir)[1])
+
+
+def graph_combine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which services are alike both in category and number, and which in either."""
+    return clustering.combined_graphs(_service_graphs(spark, tables_dir)[1])
+
+
+def embedding_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two coordinates per clustering row for the categorical, numeric, united and intersected views."""
+    return clustering.embedding_2d(*_service_graphs(spark, tables_dir))
+
+
+def dbscan_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density clusters of services that have their categories in common; noise is -1."""
+    rows = _cluster_input(spark, tables_dir).checkpoint()
+    return clustering.dbscan_clusters(written(spark, clustering.feature_views(rows), "feature-views"))

@@ -8,10 +8,15 @@ ranking, and the iterative clusterers keep only their prototypes on the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.density_clusters import density_clusters
+from fleetpulse.operators.nearest_sets import nearest_sets
+from fleetpulse.operators.neighbour_graphs import graph_layout, intersect_graphs, membership_graph, unite_graphs
+from fleetpulse.operators.neighbours import nearest_points
 from fleetpulse.operators.numbering import global_row_number
 from fleetpulse.operators.principal_axes import feature_products, principal_axes
 
@@ -223,9 +228,64 @@ def cluster_score_summary(labels: DataFrame, latest_scores: DataFrame, bins: int
     return size.join(hist, "cluster", "left")
 
 
+# ---------------------------------------------------------------- neighbour graphs
+
+def one_row_per_service(rows: DataFrame) -> DataFrame:
+    """Of a service with several assigned drivers, the row of the smallest driver id."""
+    others = [c for c in rows.columns if c not in ("service_id", "driver_id")]
+    return rows.groupBy("service_id").agg(F.min(F.struct("driver_id", *others)).alias("first")).select("service_id", "first.*").select(*rows.columns)
+
+
+def service_graphs(rows: DataFrame, categorical_neighbours: int = 150, numeric_neighbours: int = 15) -> dict[str, DataFrame]:
+    """Similarity of services as weighted graphs (a, b, weight) over service ids, a below b.
+
+    Categorical: nearest services by Dice distance over the category indicators.  Numeric: by Euclidean distance over
+    the z-scores.
+    """
+    services = one_row_per_service(rows)
+    scaled = standard_scaled(services)
+    return {
+        "categorical": membership_graph(nearest_sets(one_hot(services), "active", "service_id", categorical_neighbours), categorical_neighbours),
+        "numeric": membership_graph(nearest_points(scaled, *[f"{c}_z" for c in NUMERIC], "service_id", numeric_neighbours), numeric_neighbours)}
+
+
+def listed_graphs(graphs: dict[str, DataFrame]) -> DataFrame:
+    """The graphs one after another, with their names as `view`."""
+    parts = [g.select(F.lit(view).alias("view"), F.col("a").alias("service_a"), F.col("b").alias("service_b"), "weight") for view, g in graphs.items()]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def combined_graphs(graphs: dict[str, DataFrame]) -> DataFrame:
+    """Services that are alike in both ways (intersected) and in either way (united)."""
+    both = graphs["categorical"], graphs["numeric"]
+    return listed_graphs({"intersected": intersect_graphs(*both), "united": unite_graphs(*both)})
+
+
 # ---------------------------------------------------------------- two-dimensional views
 
-def embedding_2d(rows: DataFrame) -> DataFrame:
+def embedding_2d(rows: DataFrame, graphs: dict[str, DataFrame]) -> DataFrame:
+    """Two coordinates per row for the categorical, numeric, united and intersected views.
+
+    Intersected: a layout of the graph of services that are alike in category and number; a service without such
+    neighbours lies at 0.  The other views are those of `feature_views`.
+    """
+    layout = graph_layout(intersect_graphs(graphs["categorical"], graphs["numeric"]))
+    placed = rows.select("service_id", "driver_id").join(layout, F.col("service_id").cast("string") == F.col("node"), "left")
+    return feature_views(rows).unionAll(placed.select(
+        "service_id", "driver_id", F.lit("intersected").alias("view"), F.coalesce("x", F.lit(0.0)).alias("x"), F.coalesce("y", F.lit(0.0)).alias("y")))
+
+
+def dbscan_clusters(views: DataFrame, radius: float = 0.1, min_samples: int = 5) -> DataFrame:
+    """Density clusters of services on the categorical view; noise is -1.
+
+    Services are neighbours if they are nearer than `radius` times the view's spread (the root of its total variance).
+    """
+    points = views.where("view = 'categorical'").select("service_id", "driver_id", "x", "y")
+    spread = points.agg(F.sqrt(F.var_pop("x") + F.var_pop("y"))).first()[0] or 1.0
+    return density_clusters(points, "x", "y", "service_id", radius * spread, min_samples)
+
+
+def feature_views(rows: DataFrame) -> DataFrame:
     """Two coordinates per row for the categorical, numeric and united views.
 
     Categorical: principal components of the category indicators, one for each value of each

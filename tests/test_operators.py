@@ -207,7 +207,7 @@ def test_knn_dice_matches_brute_force(spark):
 
 
 def test_embedding_views(spark):
-    from fleetpulse.plans.clustering import CATEGORICAL, TARGETS, embedding_2d
+    from fleetpulse.plans.clustering import CATEGORICAL, TARGETS, feature_views
     random.seed(9)
     rows = []
     for i in range(60):
@@ -219,7 +219,7 @@ def test_embedding_views(spark):
     df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows],
                                ", ".join(f"{c} {'double' if c == 'perc_pressed_play_driver' else 'bigint' if c in ('service_id', 'num_past_services_driver') else 'string'}" for c in cols))
     df = df.withColumn("driver_id", F.col("driver_id").cast("bigint"))
-    out = {(r.service_id, r.view): (r.x, r.y) for r in embedding_2d(df).collect()}
+    out = {(r.service_id, r.view): (r.x, r.y) for r in feature_views(df).collect()}
     assert {v for _, v in out} == {"categorical", "numeric", "united"}
     for view in ("categorical", "numeric", "united"):
         assert out[(0, view)] == pytest.approx(out[(100, view)])
@@ -231,7 +231,7 @@ def test_embedding_views(spark):
 
 def test_embedding_keeps_many_categories_apart(spark):
     import numpy as np
-    from fleetpulse.plans.clustering import CATEGORICAL, NUMERIC, TARGETS, embedding_2d
+    from fleetpulse.plans.clustering import CATEGORICAL, NUMERIC, TARGETS, feature_views
     rng = random.Random(12)
     names = CATEGORICAL + TARGETS
     rows = []
@@ -241,7 +241,7 @@ def test_embedding_keeps_many_categories_apart(spark):
         levels |= {"driver_id": i % 400, "route_id": rng.randint(0, 300)}
         rows.append((i, *[levels[c] for c in names], rng.random() + kind, rng.randint(0, 40)))
     df = spark.createDataFrame(rows, ["service_id", *names, *NUMERIC])
-    out = {(r.service_id, r.view): (r.x, r.y) for r in embedding_2d(df).collect()}
+    out = {(r.service_id, r.view): (r.x, r.y) for r in feature_views(df).collect()}
     assert len(out) == 3 * len(rows)
 
     table = np.array([r[1:] for r in rows], dtype=float)
@@ -256,51 +256,6 @@ def test_embedding_keeps_many_categories_apart(spark):
             assert min(abs(wanted - got).max(), abs(wanted + got).max()) < 1e-4
 
 
-def test_fuzzy_graph_matches_numpy(spark):
-    import numpy as np
-    from fleetpulse.operators.fuzzy_graph import fuzzy_graph
-    from fleetpulse.operators.neighbours import knn_distances_2d
-    random.seed(21)
-    pts = [(i, random.random() * 6, random.random() * 6) for i in range(60)]
-    pts += [(100 + i, pts[i % 3][1], pts[i % 3][2]) for i in range(9)]  # exact copies of three points
-    k = 5
-    df = spark.createDataFrame(pts, "id int, x double, y double")
-    edges = knn_distances_2d(df, "x", "y", k, ["id"], neighbours=True)
-    got = {(r.ax, r.ay, r.bx, r.by): r.weight for r in fuzzy_graph(edges, k).collect()}
-    # Reference: the same definition on distinct locations with multiplicities.
-    locs = {}
-    for _, x, y in pts:
-        locs[(x, y)] = locs.get((x, y), 0) + 1
-    keys = sorted(locs)
-    directed = {}
-    for p in keys:
-        others = sorted((math.dist(p, q), q) for q in keys for _ in range(locs[q] - (1 if q == p else 0)))[:k]
-        d = np.array([o[0] for o in others])
-        rho = float(d[d > 0].min()) if np.any(d > 0) else 0.0
-        lo, hi, mid = 0.0, np.inf, 1.0
-        for _ in range(64):
-            s = float(np.exp(-np.maximum(d - rho, 0) / mid).sum())
-            if abs(s - math.log2(k)) < 1e-5:
-                break
-            if s > math.log2(k):
-                hi = mid
-                mid = (lo + hi) / 2
-            else:
-                lo = mid
-                mid = mid * 2 if np.isinf(hi) else (lo + hi) / 2
-        for dist, q in others:
-            if q != p:
-                directed[(p, q)] = math.exp(-max(dist - rho, 0) / mid)
-    want = {}
-    for (p, q), a in directed.items():
-        pair = (p, q) if p < q else (q, p)
-        b = directed.get((q, p), 0.0)
-        want[(pair[0][0], pair[0][1], pair[1][0], pair[1][1])] = a + b - a * b
-    assert set(got) == set(want)
-    for key, w in want.items():
-        assert got[key] == pytest.approx(w, rel=1e-6, abs=1e-9)
-
-
 def test_histograms_of_columns_with_and_without_values(spark):
     rows = spark.createDataFrame([(0.0, None), (1.0, None), (4.0, None)], "a double, b double")
     got = [tuple(r) for r in feature_histograms(rows, ["a", "b"], bins=2).orderBy("bin").collect()]
