@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import ModelConfig, epoch_ms
 from fleetpulse.functions.columns import wall_clock
-from fleetpulse.plans import checks, clustering, facts, features, reports, scores
+from fleetpulse.plans import checks, clustering, facts, features, operations, reports, scores
 from fleetpulse.session import new_run_dir, written
 from fleetpulse.sources import change_log, coerce, layout, warehouse
 from fleetpulse.sources.tables import Tables
@@ -417,7 +417,36 @@ def clustered_ontime_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def booking_fallback_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facts.booking_fallback_lookup(Tables(spark, tables_dir))
+    """Each boarding's booking, found in the boarding itself, through its ticket or through the rider's plan."""
+    return operations.boarding_bookings(Tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- daily operations
+
+def detect_stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each tracked service reached and left each stop of its route, from GPS positions."""
+    return operations.detect_stop_visits(Tables(spark, tables_dir))
+
+
+def boarding_entitlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which boardings were covered by a booking, and why the others were not."""
+    return operations.boarding_entitlement(Tables(spark, tables_dir))
+
+
+def double_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers and vehicles that two services need at the same time."""
+    return operations.double_assignments(Tables(spark, tables_dir))
+
+
+def holiday_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services and passengers on each city's holidays against its ordinary days."""
+    m = ModelChain(spark, tables_dir)
+    return operations.holiday_ridership(m.service_facts, m.t.holidays)
+
+
+def leg_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long buses take from stop to stop at each hour, against the plan."""
+    return operations.leg_travel_times(ModelChain(spark, tables_dir).stop_visits)
 
 
 # ---------------------------------------------------------------- profiling and clustering

@@ -286,32 +286,3 @@ def service_stops(cfg: ModelConfig, visits: DataFrame, facts: DataFrame, passeng
         indicator(F.col("passengers_boarded") > 0).alias("has_stop_boardings"),
         from_boardings.alias("is_stop_executed_from_boardings"),
     )
-
-
-# ---------------------------------------------------------------- booking fallback
-
-def booking_fallback_lookup(t: Tables) -> DataFrame:
-    """Resolve each boarding's booking: its own link first, else the single plan that fits it.
-
-    A boarding without a booking link is matched to current bookings on its service's route
-    whose validity contains the boarding time and whose pickup stop is the boarding stop.  One
-    candidate resolves it (`booking_source = 'plan'`); none or several leave it NULL, with the
-    candidate count kept so that ambiguous boardings can be reviewed.
-    """
-    tc = t.current("ticket_consumptions", ["booking_id", "service_id", "timestamp", "route_stop_id"])
-    svc = t.current("services", ["route_id"]).select(F.col("id").alias("service_id"), "route_id")
-    missing = (tc.filter(F.col("booking_id").isNull()).join(svc, "service_id")
-               .select(F.col("id").alias("boarding_id"), "route_id", F.col("timestamp").alias("boarding_ts"),
-                       F.col("route_stop_id").alias("boarding_stop")))
-    bk = t.current("bookings", ["route_id", "route_stop_id", "start_timestamp", "end_timestamp"]).select(
-        F.col("id").alias("candidate_id"), "route_id", F.col("route_stop_id").alias("pickup_stop"),
-        "start_timestamp", "end_timestamp")
-    cands = interval_join(missing, bk, "route_id", "boarding_ts", "start_timestamp", "end_timestamp").filter(
-        F.col("pickup_stop") == F.col("boarding_stop"))
-    per = cands.groupBy("boarding_id").agg(F.count(F.lit(1)).alias("candidates"), F.min("candidate_id").alias("only"))
-    out = tc.select(F.col("id").alias("boarding_id"), "booking_id").join(per, "boarding_id", "left")
-    resolved = F.when(F.col("booking_id").isNotNull(), F.col("booking_id")).when(F.col("candidates") == 1, F.col("only"))
-    source = (F.when(F.col("booking_id").isNotNull(), F.lit("ticket"))
-              .when(F.col("candidates") == 1, F.lit("plan")))
-    return out.select("boarding_id", resolved.alias("booking_id"), source.alias("booking_source"),
-                      F.coalesce(F.col("candidates"), F.lit(0)).alias("plan_candidates"))

@@ -134,12 +134,15 @@ def service_history_features(facts: DataFrame, stops: DataFrame, cfg: ModelConfi
 
 
 def with_holidays(facts: DataFrame, holidays: DataFrame | None) -> DataFrame:
-    """Attach the holiday of the service's nearest city and date (NULL without a holiday lookup)."""
+    """Attach the holiday of the service's nearest city and date (NULL without a holiday lookup).
+
+    A day that is listed without a description is a holiday named ''.
+    """
     if holidays is None:
         return facts.withColumn("holiday_description", F.lit(None).cast("string"))
     hol = (holidays.select(F.col("city").alias("__city"), F.col("date").alias("__date"),
                            F.col("description").alias("holiday_description"))
-           .groupBy("__city", "__date").agg(F.min("holiday_description").alias("holiday_description")))
+           .groupBy("__city", "__date").agg(F.coalesce(F.min("holiday_description"), F.lit("")).alias("holiday_description")))
     return (facts.join(hol, (facts["nearest_city"] == hol["__city"]) & (F.to_date(facts["timestamp"]) == hol["__date"]),
                        "left").drop("__city", "__date"))
 

@@ -70,6 +70,15 @@ COLUMNS_DDL: dict[str, str] = {
         "id bigint, booking_id bigint, service_id bigint, timestamp timestamp_ntz, error bigint, message string, "
         "lat double, lng double, route_stop_id bigint, distance_route_stop double, created timestamp_ntz"
     ),
+    "tracking": (
+        "id bigint, service_id bigint, driver_id bigint, vehicle_id bigint, lat double, lng double, "
+        "timestamp timestamp_ntz, created timestamp_ntz"
+    ),
+    "routes_rates_user_plans": "id bigint, user_plan_id bigint, routes_rate_id bigint, status bigint, created timestamp_ntz",
+    "tickets": (
+        "id bigint, ticket_consumption_id bigint, route_id bigint, user_plan_id bigint, route_rate_user_plan_id bigint, "
+        "created timestamp_ntz"
+    ),
 }
 
 # 0/1 integer columns that the warehouse stores as booleans.
@@ -85,6 +94,9 @@ FLAGS: dict[str, tuple[str, ...]] = {
     "ontime": ("bypassed",),
     "bookings": ("financiation", "accept_financiation"),
     "ticket_consumptions": ("error",),
+    "tracking": (),
+    "routes_rates_user_plans": (),
+    "tickets": (),
 }
 
 # Plain lookup files (not change captures).

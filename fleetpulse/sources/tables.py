@@ -19,7 +19,7 @@ class Tables:
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of_ms = as_of_ms
-        self.holidays = holidays
+        self._holidays = holidays
         self._cache: dict[tuple, DataFrame] = {}
 
     def current(self, table: str, columns: Iterable[str] | None = None) -> DataFrame:
@@ -32,5 +32,10 @@ class Tables:
     def changes(self, table: str) -> DataFrame:
         return read_changes(self.spark, self.tables_dir, table)
 
+    @property
+    def holidays(self) -> DataFrame:
+        """Public holidays per city: those given, else the lookup file of the folder."""
+        return self._holidays if self._holidays is not None else self.lookup("holiday")
+
     def lookup(self, name: str) -> DataFrame:
         return read_lookup(self.spark, self.tables_dir, name)

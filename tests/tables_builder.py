@@ -16,8 +16,6 @@ def write_tables(spark, tables: dict[str, list[dict]], stamp: int = 1_700_000_00
         rows = [tuple(r.get(c) for c in cols) + ((r.get("_stamp", stamp),),) for r in tables.get(name, [])]
         spark.createDataFrame(rows, change_schema(name)).write.parquet(os.path.join(root, f"{name}.parquet"))
     for name in LOOKUP_DDL:
-        if name == "holiday":
-            continue
         rows = [tuple(r.get(f.name) for f in lookup_schema(name).fields) for r in tables.get(name, [])]
         spark.createDataFrame(rows, lookup_schema(name)).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root

@@ -112,23 +112,3 @@ def test_current_rows_take_the_latest_stamp(spark):
                    route_stops=_stops(10, [(101, 1)]), ontime=[])
     t = Tables(spark, write_tables(spark, tables))
     assert [r.status for r in t.current("services", ["status"]).collect()] == [40]
-
-
-def test_booking_fallback_lookup(spark):
-    from fleetpulse.plans.facts import booking_fallback_lookup
-    dep = D(2023, 6, 1, 8, 0)
-    tables = _base(
-        services=[_service(1, 10, dep)], route_stops=_stops(10, [(101, 1), (102, 2)]), ontime=[],
-        bookings=[{"id": 50, "route_id": 10, "route_stop_id": 101, "start_timestamp": D(2023, 5, 1),
-                   "end_timestamp": D(2023, 7, 1)},
-                  {"id": 51, "route_id": 10, "route_stop_id": 102, "start_timestamp": D(2023, 5, 1),
-                   "end_timestamp": D(2023, 7, 1)},
-                  {"id": 52, "route_id": 10, "route_stop_id": 102, "start_timestamp": D(2023, 5, 1),
-                   "end_timestamp": D(2023, 7, 1)}],
-        boardings=[{"id": 900, "booking_id": 51, "service_id": 1, "timestamp": dep, "route_stop_id": 101},
-                   {"id": 901, "booking_id": None, "service_id": 1, "timestamp": dep, "route_stop_id": 101},
-                   {"id": 902, "booking_id": None, "service_id": 1, "timestamp": dep, "route_stop_id": 102},
-                   {"id": 903, "booking_id": None, "service_id": 1, "timestamp": D(2023, 8, 1), "route_stop_id": 101}])
-    got = {r.boarding_id: (r.booking_id, r.booking_source, r.plan_candidates)
-           for r in booking_fallback_lookup(Tables(spark, write_tables(spark, tables))).collect()}
-    assert got == {900: (51, "ticket", 0), 901: (50, "plan", 1), 902: (None, None, 2), 903: (None, None, 0)}
