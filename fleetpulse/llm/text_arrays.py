@@ -12,7 +12,10 @@ import numpy as np
 import pyarrow as pa
 
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
-INVERSE = pow(MULTIPLIER, -1, 1 << 64)
+#: Words are hashed modulo two primes, each with a base of its own; modulo a power of two, long words of a regular pattern would collide.
+MODULI = ((2**31 - 1, 0x2545F491), (2**31 - 19, 0x1B873593))
+#: Bytes whose hashes are added up before the sum is reduced, so that it stays below 2**63.
+REDUCED_BYTES = 1 << 22
 #: Arrow batches are worked on in runs of documents of about this many bytes.
 SLICE_BYTES = 1 << 19
 
@@ -24,16 +27,15 @@ NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
-_powers: dict[int, np.ndarray] = {}
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
-    """base**0, base**1, ... modulo 2**64; at least `size` of them."""
-    table = _powers.get(base)
-    if table is None or len(table) < size:
-        factors = np.full(max(size, SLICE_BYTES + 1), base, dtype=np.uint64)
-        factors[0] = 1
-        table = _powers[base] = np.cumprod(factors, dtype=np.uint64)
+def _power_table(base: int, modulus: int, size: int) -> np.ndarray:
+    """base**0, base**1, ... modulo a prime below 2**31; at least `size` of them."""
+    table = _powers.get((base, modulus), np.ones(1, dtype=np.int64))
+    while len(table) < max(size, SLICE_BYTES + 1):
+        table = np.concatenate([table, table * pow(base, len(table), modulus) % modulus])
+    _powers[base, modulus] = table
     return table
 
 
@@ -82,10 +84,19 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> t
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, from prefix sums of a polynomial over the whole buffer."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(MULTIPLIER, len(data) + 1)[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(INVERSE, len(data) + 1)[starts])
+    """A 62-bit hash of each word, spread over 64 bits, from prefix sums of a polynomial over the whole buffer."""
+    both = np.zeros(len(starts), dtype=np.uint64)
+    sums = np.zeros(len(data) + 1, dtype=np.int64)
+    for modulus, base in MODULI:
+        powers, inverse = (_power_table(b, modulus, len(data) + 1) for b in (base, pow(base, -1, modulus)))
+        for at in range(0, len(data), REDUCED_BYTES):
+            part = data[at:at + REDUCED_BYTES] + np.int64(1)
+            part *= powers[at:at + len(part)]
+            part[0] += sums[at] % modulus
+            np.cumsum(part, out=sums[at + 1:at + 1 + len(part)])
+        found = (sums[ends] - sums[starts]) % modulus * inverse[starts] % modulus
+        both = both << np.uint64(31) | found.astype(np.uint64)
+    return mix(both)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.text_arrays import runs, word_hashes
+from fleetpulse.llm.text_arrays import runs
 
 #: A shard is closed once it holds this many ids.
 SHARD_IDS = 1 << 19
@@ -37,12 +37,15 @@ SHARDS = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("start_in_part
 
 # Texts of Latin letters are split here; any other text goes to the tokenizer whole.
 LATIN = 0x250
-NOT_LATIN = regex.compile(r"[^\x00-\u024F]|İ")
 WORDS_PER_LINE = 1000
 SPACE, LETTER, DIGIT, OTHER = range(4)
 KINDS = np.array([SPACE if regex.match(r"\s", chr(c)) else LETTER if regex.match(r"\p{L}", chr(c)) else DIGIT if regex.match(r"\p{N}", chr(c)) else OTHER
                   for c in range(LATIN)], dtype=np.uint8)
-LOWER = np.array([ord(chr(c).lower()) if len(chr(c).lower()) == 1 else LATIN for c in range(LATIN)], dtype=np.uint32)
+#: Latin letters in lower case, all white space as a space.
+LOWER = np.array([0x20 if KINDS[c] == SPACE else ord(chr(c).lower()) if len(chr(c).lower()) == 1 else LATIN
+                  for c in range(LATIN)], dtype=np.uint32)
+#: Characters beyond these, and the few Latin letters whose lower case lies beyond.
+NOT_LATIN = regex.compile(rf"[^\x00-\u024F]|[{''.join(chr(c) for c in range(LATIN) if LOWER[c] >= LATIN)}]")
 
 
 class WordEncoder:
@@ -59,7 +62,7 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.slots: dict[bytes, int] = {}
         self.ids, self.sizes = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -73,26 +76,29 @@ class WordEncoder:
             return []
         joined = " ".join(texts) + "    "
         codes = LOWER[np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)]
-        starts, ends = split_words(codes)
-        hashes, first, which = np.unique(word_hashes(codes, starts, ends), return_index=True, return_inverse=True)
+        starts, _ = split_words(codes)
+        # Words with the spaces behind them lie one after another, so Arrow can tell them apart by their own bytes.
+        letters = pa.py_buffer(codes.astype("<u2"))
+        bounds = pa.py_buffer(2 * np.append(starts, len(codes)).astype(np.int64))
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, letters]).dictionary_encode()
         if len(self.slots) > self.remembered:
             self.forget()
-        slots = [self.slots.get(h, -1) for h in hashes.tolist()]
+        met = words.dictionary.to_pylist()
+        slots = [self.slots.get(w, -1) for w in met]
         new = [k for k, s in enumerate(slots) if s < 0]
         if new:
-            ids, sizes = self._encode_words([joined[starts[first[k]]:ends[first[k]]] for k in new])
+            ids, sizes = self._encode_words([met[k].decode("utf-16-le").rstrip(" ") for k in new])
             for k in new:
-                slots[k] = self.slots[int(hashes[k])] = len(self.slots)
+                slots[k] = self.slots[met[k]] = len(self.slots)
             self.ids.append(ids)
             self.sizes.append(sizes)
         table, sizes = np.concatenate(self.ids), np.concatenate(self.sizes)
         self.ids, self.sizes = [table], [sizes]
-        flat, upto = gather(table, np.cumsum(sizes) - sizes, sizes, np.array(slots, dtype=np.int64)[which])
+        flat, upto = gather(table, np.cumsum(sizes) - sizes, sizes, np.array(slots, dtype=np.int64)[words.indices.to_numpy()])
         text_starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
         bounds = upto[np.searchsorted(starts, text_starts)]
         return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
-
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids one after another and their numbers, encoded many words to a text: a word's last token is marked as such."""
         lines = [" ".join(words[k:k + WORDS_PER_LINE]) for k in range(0, len(words), WORDS_PER_LINE)]

@@ -2,8 +2,9 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts as Latin ones, digits and
 signs that stand for letters as these letters.  Lexicon entries are whole words or word beginnings
-with a weight; a phrase may except the entries inside it.  A text's weight is divided by the
-logarithm of its length, and a logistic curve makes a probability of it.
+with a weight; a phrase may except the entries inside it.  Weights are added up over passages of PASSAGE
+words and divided by the passage's length, and a logistic curve makes odds of each passage's strength.  A text has the
+mean odds of its passages: scattered hits in a long clean text stay rare, and one passage full of toxic words still stands out.
 """
 
 from __future__ import annotations
@@ -25,6 +26,14 @@ LOOK_ALIKES = dict(zip("аеорсухікмнтвѕјԁɡαεορτυνικ", "
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 FOLD = str.maketrans(LOOK_ALIKES | SUBSTITUTES | {chr(c): " " for c in range(128) if not chr(c).isalnum() and chr(c) not in "@$'"} | {"'": None})
 
+#: Words of a passage, and the least number that a short text counts as.
+PASSAGE = 200
+LEAST_WORDS = 50
+
+#: Evidence that an entry needs, as a share of the logarithm of the number of entries.
+EVIDENCE = 0.6
+#: Parts of the texts that take turns in fitting the curve.
+PARTS = 5
 #: Entries are word beginnings of these lengths, or whole words.
 BEGINNINGS = range(4, 9)
 
@@ -53,24 +62,40 @@ class Lexicon:
         automaton.make_automaton()
         return automaton
 
-    def probability(self, strength: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * strength + self.offset, -30, 30)))
+    def odds(self, strength: np.ndarray) -> np.ndarray:
+        return np.exp(np.clip(self.slope * strength + self.offset, -30, 30))
+
+    def probability(self, strengths: np.ndarray, passages: int) -> float:
+        """That of a text with these passages; those not listed have strength 0."""
+        odds = (self.odds(strengths).sum() + (passages - len(strengths)) * self.odds(np.zeros(1))[0]) / passages
+        return float(odds / (1 + odds))
+
 
+def passage_strengths(automaton: ahocorasick.Automaton, folded: str) -> tuple[np.ndarray, int]:
+    """Weight per word of each passage with entries outside exception phrases, and the number of all passages.
 
-def strength(automaton: ahocorasick.Automaton, folded: str) -> float:
-    """Summed weight of the entries found outside exception phrases, over the logarithm of the number of words."""
+    Passages overlap by half.  One of fewer than LEAST_WORDS words counts as that long.
+    """
+    words = max(folded.count(" ") - 1, 0)
+    passages = max(-(-words // (PASSAGE // 2)) - 1, 1)
     if not len(automaton):
-        return 0.0
+        return np.zeros(0), passages
     found = [(end - size + 1, end, weight) for end, (size, weight) in automaton.iter(folded)]
-    if not found:
-        return 0.0
     excepted = [(a, b) for a, b, weight in found if weight is None]
     # Entries that begin at one word count once, with the largest weight.
     at: dict[int, float] = {}
     for a, b, weight in found:
         if weight is not None and not any(x <= a and b <= y for x, y in excepted):
             at[a] = max(weight, at.get(a, 0.0))
-    return sum(at.values()) / math.log2(folded.count(" ") + 1)
+    halves: Counter[int] = Counter()
+    word = before = 0
+    for a in sorted(at):
+        word, before = word + folded.count(" ", before, a), a
+        halves[word // (PASSAGE // 2)] += at[a]
+    # Passage k is made of the halves k and k + 1; a short text is one passage of what it has.
+    near = {min(max(k, 0), passages - 1) for h in halves for k in (h - 1, h)}
+    found_in = np.array([halves.get(k, 0.0) + halves.get(k + 1, 0.0) for k in sorted(near)])
+    return found_in / min(max(words, LEAST_WORDS), PASSAGE), passages
 
 
 def _entries(folded: str) -> set[str]:
@@ -90,21 +115,43 @@ def _without_copies(folded: list[tuple[str, int]]) -> list[tuple[str, int]]:
     return kept
 
 
-def learn_lexicon(samples: list[tuple[str, int]], least_weight: float = 2.5, least_share: float = 0.01, most: int = 5000) -> Lexicon:
+def learn_lexicon(samples: list[tuple[str, int]], least_weight: float = 2.5, least_share: float = 0.01) -> Lexicon:
     """Learns entries, exception phrases and the curve from texts labelled 1 (toxic) or 0.
 
     An entry occurs in at least `least_share` of the toxic texts (five at least), and its odds of being toxic are
-    exp(least_weight) or more.  Copies of a text count once.  Of a word's beginnings that occur in nearly the same texts the longest
+    exp(least_weight) or more, which is more than chance would bring forth among so many words.  Copies of a text count once.  Of a word's beginnings that occur in nearly the same texts the longest
     counts; longer words with an entry's beginning add nothing.  A two-word phrase with an entry
     becomes an exception when at least three texts labelled 0 and none labelled 1 hold it.
+
+    The curve is fitted on strengths that each part of the texts has under a lexicon of the other parts, as words that
+    are toxic by chance only fit the texts that they were taken from.
     """
     folded = _without_copies([(fold(text), label) for text, label in samples])
+    lexicon = _learn_entries(folded, least_weight, least_share)
+    x, y = [], []
+    for part in range(PARTS):
+        others = _learn_entries([f for k, f in enumerate(folded) if k % PARTS != part], least_weight, least_share).automaton()
+        x += [passage_strengths(others, text)[0].max(initial=0.0) for text, _ in folded[part::PARTS]]
+        y += [label for _, label in folded[part::PARTS]]
+    _fit_curve(lexicon, np.array(x), np.array(y, dtype=float))
+    return lexicon
+
+
+def _evidence(toxic: int, clean: int, share: float) -> float:
+    """How unlikely these numbers of texts are for an entry that is as toxic as all texts, as a logarithm."""
+    n = toxic + clean
+    return sum(k * math.log(k / n / q) for k, q in ((toxic, share), (clean, 1 - share)) if k and q)
+
+
+def _learn_entries(folded: list[tuple[str, int]], least_weight: float, least_share: float) -> Lexicon:
     toxic, clean = (sum(label == value for _, label in folded) for value in (1, 0))
     in_toxic = Counter(e for text, label in folded if label for e in _entries(text))
     often = {e for e, n in in_toxic.items() if n >= max(5, least_share * toxic)}
     in_clean = Counter(e for text, label in folded if not label for e in _entries(text) & often)
     weights = {e: math.log((in_toxic[e] + 0.5) / (toxic + 1)) - math.log((in_clean[e] + 0.5) / (clean + 1)) for e in often}
-    weights = {e: w for e, w in weights.items() if w >= least_weight}
+    # Among many entries some are toxic by chance: the evidence must stand out from their number.
+    share, needed = toxic / max(toxic + clean, 1), EVIDENCE * math.log(max(len(often), 1))
+    weights = {e: w for e, w in weights.items() if w >= least_weight and _evidence(in_toxic[e], in_clean[e], share) >= needed}
     longer: dict[str, int] = {}
     for entry in weights:
         for n in range(2, len(entry)):
@@ -114,7 +161,7 @@ def learn_lexicon(samples: list[tuple[str, int]], least_weight: float = 2.5, lea
         specific = longer.get(entry, 0) < 0.9 * in_toxic[entry]
         if specific and not any(entry[:n] in kept for n in range(2, len(entry))):
             kept[entry] = weights[entry]
-    lexicon = Lexicon(dict(sorted(kept.items(), key=lambda x: (-x[1], x[0]))[:most]))
+    lexicon = Lexicon(dict(sorted(kept.items(), key=lambda x: (-x[1], x[0]))))
     phrases = {0: Counter(), 1: Counter()}
     automaton = lexicon.automaton()
     for text, label in folded if len(automaton) else []:
@@ -125,8 +172,6 @@ def learn_lexicon(samples: list[tuple[str, int]], least_weight: float = 2.5, lea
             near |= {text[text.rfind(" ", 0, start) if start else 0:stop + 1], text[start:text.find(" ", stop + 1) + 1 or stop + 1]}
         phrases[label].update(p for p in near if p.strip().count(" ") == 1)
     lexicon.exceptions = sorted(p for p, n in phrases[0].items() if n >= 3 and not phrases[1][p])
-    automaton = lexicon.automaton()
-    _fit_curve(lexicon, np.array([strength(automaton, text) for text, _ in folded]), np.array([label for _, label in folded], dtype=float))
     return lexicon
 
 
@@ -136,12 +181,12 @@ def _fit_curve(lexicon: Lexicon, x: np.ndarray, y: np.ndarray) -> None:
         lexicon.offset = -3.0
         return
     for _ in range(100):
-        p = lexicon.probability(x)
+        p = lexicon.odds(x) / (1 + lexicon.odds(x))
         r = np.maximum(p * (1 - p), 1e-9)
         slope = np.array([(x * (p - y)).sum() + 1e-4 * lexicon.slope, (p - y).sum() + 1e-4 * lexicon.offset])
         curve = np.array([[(r * x * x).sum() + 1e-4, (r * x).sum()], [(r * x).sum(), r.sum() + 1e-4]])
         step = np.linalg.solve(curve, slope)
-        lexicon.slope -= float(np.clip(step[0], -2, 2))
+        lexicon.slope -= float(np.clip(step[0], -20, 20))
         lexicon.offset -= float(np.clip(step[1], -2, 2))
 
 
@@ -152,6 +197,6 @@ def toxicity_score(docs: DataFrame, lexicon: Lexicon, text_column: str = "text")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = shared.value.automaton()
         for texts in batches:
-            yield pa.array(shared.value.probability(np.array([strength(automaton, fold(t.as_py())) for t in texts], dtype=float)), pa.float64())
+            yield pa.array([shared.value.probability(*passage_strengths(automaton, fold(t.as_py()))) for t in texts], pa.float64())
 
     return F.arrow_udf(score, "double")(F.col(text_column))

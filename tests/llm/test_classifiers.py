@@ -59,15 +59,27 @@ def test_toxicity_of_held_out_texts():
     rows = [(text(k % 2), k % 2) for k in range(400)]
     lexicon = toxicity.learn_lexicon(rows[:300])
     automaton = lexicon.automaton()
-    right = [(lexicon.probability(toxicity.strength(automaton, toxicity.fold(t))) >= 0.3) == bool(y) for t, y in rows[300:]]
+    right = [(lexicon.probability(*toxicity.passage_strengths(automaton, toxicity.fold(t))) >= 0.3) == bool(y) for t, y in rows[300:]]
     assert sum(right) >= 98
 
 
 def test_exception_phrases_and_folding():
     automaton = toxicity.Lexicon({" trash ": 3.0}, [" trash can "]).automaton()
-    assert toxicity.strength(automaton, toxicity.fold("the trash can is full")) == 0
-    assert toxicity.strength(automaton, toxicity.fold("You are TR4SH!")) > 0
-    assert toxicity.strength(automaton, toxicity.fold(None)) == 0
+    assert toxicity.passage_strengths(automaton, toxicity.fold("the trash can is full"))[0].max(initial=0) == 0
+    assert toxicity.passage_strengths(automaton, toxicity.fold("You are TR4SH!"))[0].max() > 0
+    assert toxicity.passage_strengths(automaton, toxicity.fold(None))[0].max(initial=0) == 0
+
+
+def test_toxicity_does_not_grow_with_length():
+    """A long clean text with a hit here and there stays clean; one toxic passage in it stands out."""
+    lexicon = toxicity.Lexicon({" trash ": 5.0}, slope=60.0, offset=-3.0)
+
+    def score(text):
+        return lexicon.probability(*toxicity.passage_strengths(lexicon.automaton(), toxicity.fold(text)))
+    scattered = ("word " * 999 + "trash ") * 100
+    assert score(scattered) < 0.3
+    assert score("word " * 30 + "trash trash") >= 0.3
+    assert score(scattered + "trash and more " * 60 + "word " * 500) >= 0.3
 
 
 def test_samples_leave_out_held_out_rows(spark):
