@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import ModelConfig, epoch_ms
 from fleetpulse.functions.columns import wall_clock
-from fleetpulse.plans import checks, clustering, facts, features, operations, reports, scores
+from fleetpulse.plans import checks, clustering, facts, features, forecast, operations, reports, scores
 from fleetpulse.session import new_run_dir, written
 from fleetpulse.sources import change_log, coerce, layout, warehouse
 from fleetpulse.sources.tables import Tables
@@ -444,6 +444,15 @@ def holiday_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.holiday_ridership(m.service_facts, m.t.holidays)
 
 
+HOLDOUT_FROM = datetime(2024, 1, 1)
+
+
+def start_punctuality_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each planned service is to start on time, and how well that held for the last known ones."""
+    m = ModelChain(spark, tables_dir)
+    return forecast.start_punctuality_forecast(m.service_features, m.future_service_features, HOLDOUT_FROM)
+
+
 def leg_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long buses take from stop to stop at each hour, against the plan."""
     return operations.leg_travel_times(ModelChain(spark, tables_dir).stop_visits)
