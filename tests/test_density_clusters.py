@@ -33,6 +33,15 @@ def test_components_of_chains_stars_and_rings(spark, monkeypatch):
     assert rounds.count("component-moves") <= 20
 
 
+def test_a_hub_takes_in_its_neighbours_at_once(spark, monkeypatch):
+    rounds = []
+    keep = components.written
+    monkeypatch.setattr(components, "written", lambda s, df, label: (rounds.append(label), keep(s, df, label))[1])
+    found = components.connected_components(spark.createDataFrame([(500, k) for k in range(3000) if k != 500], "a long, b long"))
+    assert {r["component"] for r in found.collect()} == {0}
+    assert rounds.count("component-moves") == 1
+
+
 def test_components_without_links(spark):
     assert components.connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
 
