@@ -8,7 +8,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -580,3 +580,12 @@ def dbscan_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Density clusters of services that have their categories in common; noise is -1."""
     rows = _cluster_input(spark, tables_dir).checkpoint()
     return clustering.dbscan_clusters(written(spark, clustering.feature_views(rows), "feature-views"))
+
+
+CLUSTERED_MONTH = date(2024, 1, 1)
+
+
+def dbscan_gower(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of one month's services that differ in at most a quarter of their features."""
+    rows = _cluster_input(spark, tables_dir).checkpoint()
+    return clustering.mixed_cluster_sizes(clustering.rows_of_month(rows, CLUSTERED_MONTH))

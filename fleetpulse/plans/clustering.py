@@ -8,12 +8,14 @@ ranking, and the iterative clusterers keep only their prototypes on the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.density_clusters import density_clusters
+from fleetpulse.operators.mixed_clusters import mixed_clusters
 from fleetpulse.operators.nearest_sets import nearest_sets
 from fleetpulse.operators.neighbour_graphs import graph_layout, intersect_graphs, membership_graph, unite_graphs
 from fleetpulse.operators.neighbours import nearest_points
@@ -321,3 +323,21 @@ def feature_views(rows: DataFrame) -> DataFrame:
         ("numeric", *numbers.values()),
         ("united", place("united", 0), place("united", 1))]])
     return placed.select("service_id", "driver_id", F.explode(views).alias("v")).select("service_id", "driver_id", "v.*")
+
+
+# ---------------------------------------------------------------- clusters by mixed distance
+
+def rows_of_month(rows: DataFrame, month: date) -> DataFrame:
+    """The rows of one calendar month or, if it has none, of the last month that has."""
+    month_of = F.trunc(F.col("timestamp").cast("date"), "month")
+    wanted, last = rows.agg(F.max(F.when(month_of == F.lit(month), month_of)), F.max(month_of)).first()
+    return rows.where(month_of == F.lit(wanted or last).cast("date"))
+
+
+def mixed_cluster_sizes(rows: DataFrame, eps: float = 0.25) -> DataFrame:
+    """Size and smallest service of each cluster of services with a mixed distance up to `eps`, and one row for all others."""
+    labels = mixed_clusters(rows.select("service_id", *NUMERIC, *CATEGORICAL), tuple(NUMERIC), CATEGORICAL, eps)
+    totals = F.count("service_id").alias("members"), F.min("service_id").alias("smallest_service_id")
+    clusters = labels.where("cluster != -1").groupBy("cluster").agg(*totals).drop("cluster")
+    noise = labels.where("cluster = -1").agg(*totals)
+    return clusters.select(F.lit(False).alias("is_noise"), "*").unionAll(noise.select(F.lit(True).alias("is_noise"), "*"))
