@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from fleetpulse.config import ModelConfig, epoch_ms
 from fleetpulse.functions.columns import wall_clock
 from fleetpulse.plans import checks, clustering, facts, features, forecast, operations, reports, scores
-from fleetpulse.session import new_run_dir, written
+from fleetpulse.session import new_run_dir, shared_root, written
 from fleetpulse.sources import change_log, coerce, layout, warehouse
 from fleetpulse.sources.tables import Tables
+from fleetpulse.sources.versions import new_version, newest_version, next_number
 
 
 class ModelChain:
@@ -512,15 +513,29 @@ BUILD_ORDER = ("passenger_list", "service_facts", "stop_visits", "service_stops"
                "route_stop_features")
 
 
+def models_dir(spark: SparkSession) -> str:
+    """Where builds go unless told otherwise."""
+    return f"{shared_root(spark).rstrip('/')}/models"
+
+
+def read_model(spark: SparkSession, name: str, build_dir: str | None = None) -> DataFrame:
+    """A model's table from the newest build that has finished it."""
+    build = newest_version(spark, build_dir or models_dir(spark), part=name)
+    if build is None:
+        raise FileNotFoundError(f"no build of {name}")
+    return spark.read.parquet(f"{build}/{name}")
+
+
 def build_models(spark: SparkSession, tables_dir: str, build_dir: str | None = None,
                  cfg: ModelConfig | None = None) -> tuple[str, list[tuple[str, int]]]:
     """Build the ten models in dependency order, writing each as a table under `build_dir`.
 
     Every model is read back from its written table before the next one uses it, so each
-    stage starts from files rather than from the whole upstream plan, and a failure leaves the
-    tables already written readable.  Returns the build folder and the row count per model.
+    stage starts from files rather than from the whole upstream plan.  A table replaces that of the build before as
+    soon as it is finished (see `read_model`), so a failure leaves all tables readable.  Returns this build's folder and the row count per model.
     """
-    base = build_dir or new_run_dir(spark, "models")
+    build_dir = build_dir or models_dir(spark)
+    base = new_version(build_dir, next_number(spark, build_dir))
     chain = ModelChain(spark, tables_dir, cfg)
     counts = []
     for name in BUILD_ORDER:

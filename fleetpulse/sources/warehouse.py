@@ -3,7 +3,7 @@
 A load run takes the change rows stamped after a cut-off (and at or before the run's snapshot
 instant), keeps the latest version of each id, applies the table's transform, and merges the
 result into the target: matched ids are overwritten in every column, new ids are inserted,
-nothing is deleted.  Each run writes a new version folder; the previous version is only read.
+nothing is deleted.  Each run makes a new version of the target and writes only the buckets of changed ids.
 
 Running the load once up to a cut-off and again after it gives the same table as one full
 load, because the latest version per id is associative over the two ranges of stamps.
@@ -17,10 +17,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.merge import merge_upsert
 from fleetpulse.session import new_run_dir
 from fleetpulse.sources.change_log import (flags_to_boolean, latest_per_key, read_changes, with_flat_stamp)
 from fleetpulse.sources.schemas import columns_of
+from fleetpulse.sources.versions import next_number, read_table, upsert_table
 
 # Order in which the whole load merges the tables (dimensions before facts).
 LOAD_ORDER = ("countries", "sites", "routes", "route_stops", "track_stops", "services", "service_assignation",
@@ -80,28 +80,22 @@ def load_run_rows(spark: SparkSession, tables_dir: str, run: LoadRun) -> DataFra
 
 def load_table(spark: SparkSession, tables_dir: str, table: str, runs: list[tuple[int | None, int]],
                target_dir: str | None = None) -> tuple[str, list[LoadRun]]:
-    """Apply the runs in order, each merging into the previous version; return the last version's path."""
-    base = target_dir or new_run_dir(spark, f"warehouse-{table}")
-    current: DataFrame | None = None
-    done: list[LoadRun] = []
-    path = None
-    for i, (since_ms, as_of_ms) in enumerate(runs, start=1):
-        run = LoadRun(table, since_ms, as_of_ms)
-        merged = merge_upsert(current, load_run_rows(spark, tables_dir, run), "id")
-        path = f"{base}/v{i}"
-        merged.write.mode("errorifexists").parquet(path)
+    """Apply the runs in order, each merging into the target as it stands; return the target's folder."""
+    target = target_dir or new_run_dir(spark, f"warehouse-{table}")
+    done = [LoadRun(table, since_ms, as_of_ms) for since_ms, as_of_ms in runs]
+    for run in done:
+        number = next_number(spark, target)
+        upsert_table(spark, target, number, load_run_rows(spark, tables_dir, run))
         for name, side in run.side_outputs.items():
-            side.write.mode("errorifexists").parquet(f"{base}/v{i}_{name}")
-        current = spark.read.parquet(path)
-        done.append(run)
-    return path, done
+            side.write.mode("errorifexists").parquet(f"{target}/{name}-{number}")
+    return target, done
 
 
 def two_run_load(spark: SparkSession, tables_dir: str, table: str, since_ms: int, as_of_ms: int,
                  target_dir: str | None = None) -> DataFrame:
     """Run 1 loads everything stamped up to `since_ms`; run 2 merges changes after it up to `as_of_ms`."""
     path, _ = load_table(spark, tables_dir, table, [(None, since_ms), (since_ms, as_of_ms)], target_dir)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str, since_ms: int, as_of_ms: int,
@@ -111,5 +105,5 @@ def warehouse_load(spark: SparkSession, tables_dir: str, since_ms: int, as_of_ms
     counts = []
     for table in tables:
         path, _ = load_table(spark, tables_dir, table, [(None, since_ms), (since_ms, as_of_ms)], f"{base}/{table}")
-        counts.append((table, spark.read.parquet(path).count()))
+        counts.append((table, read_table(spark, path).count()))
     return spark.createDataFrame(counts, "table string, rows bigint")

@@ -1,69 +1,23 @@
 """Streaming upserts of change rows, and running boarding counts per service.
 
 A file stream of change rows is processed in micro-batches with `foreachBatch`.  Each batch
-keeps the newest version of each id, merges it into the previous table version (a stored row
+keeps the newest version of each id and merges it into the table of the batch before (a stored row
 is replaced only by a version whose stamp is not older, so late or replayed versions are
-harmless) and writes the result as a new version folder named after the batch id.  The
+harmless).  Only the hash buckets that hold changed ids are written again.  The
 stream's checkpoint records which files were consumed; after a restart Spark reruns at most
-the unfinished batch, which writes a fresh folder from the same previous version, so no
-change is lost or applied twice.  Readers take the newest complete version.
-
-Each batch rewrites the table version in full; see the project notes for the bucketed
-rewrite planned for very large tables.
+the unfinished batch, which starts from the same earlier version, so no
+change is lost or applied twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.operators.merge import merge_upsert
 from fleetpulse.sources.change_log import flags_to_boolean, latest_per_key, with_flat_stamp
 from fleetpulse.sources.schemas import change_schema, columns_of
-
-
-def _fs_list(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
-    """(name, complete) of the version folders under `path`; complete means Spark wrote _SUCCESS."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        if st.isDirectory():
-            name = st.getPath().getName()
-            out.append((name, fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))))
-    return out
-
-
-def latest_version_path(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> str | None:
-    """Path of the newest complete version folder (optionally only those of earlier batches)."""
-    best = None
-    for name, complete in _fs_list(spark, table_dir):
-        if not complete or not name.startswith("b"):
-            continue
-        batch = int(name[1:].split("-")[0])
-        if before_batch is not None and batch >= before_batch:
-            continue
-        if best is None or batch > best[0]:
-            best = (batch, name)
-    return f"{table_dir.rstrip('/')}/{best[1]}" if best else None
-
-
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    path = latest_version_path(spark, table_dir)
-    return spark.read.parquet(path) if path else None
-
-
-def _write_version(df: DataFrame, table_dir: str, batch_id: int) -> str:
-    path = f"{table_dir.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+from fleetpulse.sources.versions import read_table, upsert_table
 
 
 def newest_versions(batch: DataFrame, table: str) -> DataFrame:
@@ -73,12 +27,9 @@ def newest_versions(batch: DataFrame, table: str) -> DataFrame:
     return flags_to_boolean(latest.select(*cols, "source_timestamp"), table)
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, table_dir: str) -> str:
-    """Merge one micro-batch into the newest earlier version and write it as this batch's version."""
-    prev_path = latest_version_path(spark, table_dir, before_batch=batch_id)
-    prev = spark.read.parquet(prev_path) if prev_path else None
-    merged = merge_upsert(prev, newest_versions(batch, table), "id", stamp="source_timestamp")
-    return _write_version(merged, table_dir, batch_id)
+def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, table_dir: str) -> None:
+    """Merge one micro-batch into the table as the batch before left it."""
+    upsert_table(spark, table_dir, batch_id, newest_versions(batch, table), stamp="source_timestamp")
 
 
 def change_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -89,7 +40,7 @@ def change_stream(spark: SparkSession, source_dir: str, table: str, files_per_ba
 
 def start_stream_upsert(spark: SparkSession, source_dir: str, table: str, table_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the upsert stream; each micro-batch writes a new version of the target table."""
+    """Start the upsert stream; each micro-batch makes a new version of the target table."""
     writer = change_stream(spark, source_dir, table, files_per_batch).writeStream.foreachBatch(
         lambda df, bid: upsert_batch(spark, df, bid, table, table_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -98,7 +49,7 @@ def start_stream_upsert(spark: SparkSession, source_dir: str, table: str, table_
 
 def current_from_versions(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
     """The upserted table without its stamp."""
-    df = read_latest(spark, table_dir)
+    df = read_table(spark, table_dir)
     if df is None:
         return spark.createDataFrame([], change_schema(table)).drop("datastream_metadata")
     return df.select(*columns_of(table))
@@ -115,27 +66,17 @@ def boardings_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rows_d
     A service is touched when a boarding moves into it or out of it; its counts are rebuilt
     from its current rows, so a replaced version never stays counted.
     """
-    table = "ticket_consumptions"
-    prev_path = latest_version_path(spark, rows_dir, before_batch=batch_id)
-    prev = spark.read.parquet(prev_path) if prev_path else None
-    newest = newest_versions(batch, table)
-    merged = merge_upsert(prev, newest, "id", stamp="source_timestamp")
-    rows_path = _write_version(merged, rows_dir, batch_id)
-    current = spark.read.parquet(rows_path)
-    touched = newest.select("id", "service_id")
-    if prev is not None:
-        touched = touched.unionByName(prev.join(newest.select("id"), "id").select("id", "service_id"))
-    touched = touched.filter(F.col("service_id").isNotNull()).select("service_id").distinct()
-    recount = (current.join(touched, "service_id", "left_semi").groupBy("service_id").agg(
-        F.count_if(~F.col("error")).alias("boardings"), F.count_if(F.col("error")).alias("errors"),
-        F.max("timestamp").alias("last_boarding")))
-    prev_counts_path = latest_version_path(spark, counts_dir, before_batch=batch_id)
-    if prev_counts_path:
-        kept = spark.read.parquet(prev_counts_path).join(touched, "service_id", "left_anti")
-        counts = kept.unionByName(recount)
-    else:
-        counts = recount
-    _write_version(counts, counts_dir, batch_id)
+    newest = newest_versions(batch, "ticket_consumptions")
+    upsert_table(spark, rows_dir, batch_id, newest, stamp="source_timestamp")
+    before, current = read_table(spark, rows_dir, before=batch_id), read_table(spark, rows_dir, before=batch_id + 1)
+    touched = newest.select("service_id")
+    if before is not None:
+        touched = touched.unionAll(before.join(newest.select("id"), "id", "left_semi").select("service_id"))
+    touched = touched.where("service_id is not null").distinct()
+    # A service that lost its last boarding keeps a row of zeros.
+    counts = touched.join(current, "service_id", "left").groupBy("service_id").agg(
+        F.count_if(~F.col("error")).alias("boardings"), F.count_if(F.col("error")).alias("errors"), F.max("timestamp").alias("last_boarding"))
+    upsert_table(spark, counts_dir, batch_id, counts, key="service_id")
 
 
 def start_boardings_per_service(spark: SparkSession, source_dir: str, rows_dir: str, counts_dir: str,
@@ -146,5 +87,5 @@ def start_boardings_per_service(spark: SparkSession, source_dir: str, rows_dir:
 
 
 def running_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    df = read_latest(spark, counts_dir)
-    return df if df is not None else spark.createDataFrame([], COUNT_COLUMNS)
+    df = read_table(spark, counts_dir)
+    return df.where("boardings + errors > 0") if df is not None else spark.createDataFrame([], COUNT_COLUMNS)
