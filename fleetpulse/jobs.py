@@ -602,5 +602,5 @@ CLUSTERED_MONTH = date(2024, 1, 1)
 
 def dbscan_gower(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of one month's services that differ in at most a quarter of their features."""
-    rows = _cluster_input(spark, tables_dir).checkpoint()
+    rows = written(spark, _cluster_input(spark, tables_dir), "cluster-input")
     return clustering.mixed_cluster_sizes(clustering.rows_of_month(rows, CLUSTERED_MONTH))

@@ -42,15 +42,15 @@ def _place(rows: DataFrame, numbers: Sequence[str]) -> list[Column]:
 def _grouped(places: DataFrame, categories: Sequence[str], eps: float) -> DataFrame:
     """Every place once for each choice of categories to leave out, with its cell and its offset (du, dv) there."""
     budget = eps * (len(categories) + 2)
-    groups = []
-    for left_out in range(min(int(budget + 1e-9), len(categories)) + 1):
-        side = round((budget - left_out) * STEPS) + 5
-        for names in combinations(categories, left_out):
-            kept = [F.when(F.lit(c not in names), F.col(f"categories.{c}")).alias(c) for c in categories]
-            groups.append(F.struct(F.struct(F.lit(len(groups)).alias("choice"), *kept).alias("group"), F.lit(side).cast("long").alias("side")))
-    return places.select("id", (F.col("x") + F.col("y")).alias("u"), (F.col("x") - F.col("y") + STEPS).alias("v"), F.explode(F.array(*groups)).alias("g")).select(
-        "id", "g.group", "g.side", F.expr("u div g.side").alias("cu"), F.expr("v div g.side").alias("cv"),
-        F.expr("u % g.side").alias("du"), F.expr("v % g.side").alias("dv"))
+    # A choice is a number with one bit for each category that it leaves out.
+    choices = [(sum(1 << c for c in chosen), round((budget - size) * STEPS) + 5)
+               for size in range(min(int(budget + 1e-9), len(categories)) + 1) for chosen in combinations(range(len(categories)), size)]
+    choice = F.explode(F.array(*[F.struct(F.lit(bits).alias("bits"), F.lit(side).cast("long").alias("side")) for bits, side in choices]))
+    kept = [F.when(F.col("choice.bits").bitwiseAND(F.lit(1 << k)) == 0, F.col(f"categories.{c}")).alias(c) for k, c in enumerate(categories)]
+    return places.select("*", choice.alias("choice")).select(
+        "id", F.struct(F.col("choice.bits").alias("left_out"), *kept).alias("group"), F.col("choice.side").alias("side"),
+        (F.col("x") + F.col("y")).alias("u"), (F.col("x") - F.col("y") + STEPS).alias("v")).select(
+        "id", "group", "side", F.expr("u div side").alias("cu"), F.expr("v div side").alias("cv"), F.expr("u % side").alias("du"), F.expr("v % side").alias("dv"))
 
 
 def _beside(cells: DataFrame, right: int, up: int) -> DataFrame:
