@@ -1,33 +1,12 @@
-"""Exact k-nearest-neighbour Dice distances between indicator sets, without pairing rows.
-
-The Dice distance between sets A and B, 1 - 2|A and B| / (|A| + |B|), depends only on the
-overlap o = |A and B| and on |B|.  So each row only needs to know how many rows have each
-(o, |B|).  Every distinct set emits all of its subsets; counting, per subset T and size b, the
-rows of size b that contain T gives N(T, b).  For a set A, summing N over its subsets of size t
-gives M(t, b) = sum over rows B of size b of C(o_B, t), and the binomial inversion
-c(o, b) = sum over t >= o of (-1)^(t - o) C(t, o) M(t, b) recovers the exact number of rows with
-overlap o.  The work per distinct set is 2^|A| subset rows (|A| is at most the number of
-encoded columns), identical sets collapse into weights, and no step pairs sets with each other.
-"""
+"""Exact k-nearest-neighbour Dice distances between indicator sets."""
 
 from __future__ import annotations
 
-from math import comb
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.session import new_run_dir
-
-# Largest set size handled: 2^size subsets are enumerated per distinct set.
-MAX_SET_SIZE = 16
-
-
-def _subsets(items: str) -> F.Column:
-    """All subsets of a (sorted) array column, each as one joined text key, with their size."""
-    return F.expr(
-        f"transform(sequence(0, (1 << size(`{items}`)) - 1), m -> named_struct("
-        f"'key', array_join(filter(`{items}`, (x, i) -> ((m >> i) & 1) = 1), chr(1)), 't', bit_count(m)))")
+from fleetpulse.operators.nearest_sets import nearest_to_sets
+from fleetpulse.session import written
 
 
 def knn_dice(rows: DataFrame, items: str, k: int, keys: list[str]) -> DataFrame:
@@ -35,43 +14,11 @@ def knn_dice(rows: DataFrame, items: str, k: int, keys: list[str]) -> DataFrame:
 
     Distance between two empty sets is 0.  With fewer than k other rows, every other row counts.
     """
-    spark = rows.sparkSession
-    base = new_run_dir(spark, "knn-dice")
-    sets = rows.groupBy(F.array_sort(F.array_distinct(F.col(items))).alias("s")).agg(F.count(F.lit(1)).alias("w"))
-    too_big = sets.filter(F.size("s") > MAX_SET_SIZE).limit(1).count()
-    if too_big:
-        raise ValueError(f"indicator sets larger than {MAX_SET_SIZE} items are not supported")
-    sets = sets.withColumn("sid", F.xxhash64("s")).withColumn("a", F.size("s"))
-    sets.write.parquet(f"{base}/sets")
-    sets = spark.read.parquet(f"{base}/sets")
-    n = sets.agg(F.sum("w")).collect()[0][0] or 0
-    kk = min(k, n - 1)
-    if kk <= 0:
-        return rows.select(*keys, F.lit(None).cast("double").alias("kth_distance"),
-                           F.lit(None).cast("double").alias("mean_distance"))
-    subs = sets.select("sid", "a", "w", F.explode(_subsets("s")).alias("sub")).select(
-        "sid", "a", "w", F.col("sub.key").alias("key"), F.col("sub.t").alias("t"))
-    subs.write.parquet(f"{base}/subsets")
-    subs = spark.read.parquet(f"{base}/subsets")
-    # N(T, b): weight of the sets of size b that contain T.
-    counts = subs.groupBy("key", F.col("a").alias("b")).agg(F.sum("w").alias("cnt"))
-    # M(t, b) per probe set.
-    m = subs.select("sid", "a", "key", "t").join(counts, "key").groupBy("sid", "a", "t", "b").agg(
-        F.sum("cnt").alias("m"))
-    coef = spark.createDataFrame([(t, o, (-1) ** (t - o) * comb(t, o)) for t in range(MAX_SET_SIZE + 1)
-                                  for o in range(t + 1)], "t int, o int, coef long")
-    c = (m.join(F.broadcast(coef), "t").groupBy("sid", "a", "o", "b")
-         .agg(F.sum(F.col("coef") * F.col("m")).alias("c")))
-    # The set itself is one of the rows with full overlap and equal size.
-    c = c.withColumn("c", F.when((F.col("o") == F.col("a")) & (F.col("b") == F.col("a")), F.col("c") - 1)
-                     .otherwise(F.col("c"))).filter(F.col("c") > 0)
-    dist = F.when(F.col("a") + F.col("b") == 0, F.lit(0.0)).otherwise(
-        F.lit(1.0) - F.lit(2.0) * F.col("o") / (F.col("a") + F.col("b")))
-    c = c.withColumn("dist", dist)
-    w = Window.partitionBy("sid").orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = c.withColumn("cum", F.sum("c").over(w)).withColumn("before", F.col("cum") - F.col("c"))
-    take = F.when(F.col("before") < kk, F.least(F.col("c"), F.lit(kk) - F.col("before"))).otherwise(F.lit(0))
-    per = ranked.groupBy("sid").agg(F.min(F.when(F.col("cum") >= kk, F.col("dist"))).alias("kth_distance"),
-                                    (F.sum(take * F.col("dist")) / F.lit(float(kk))).alias("mean_distance"))
-    keyed = rows.select(*keys, F.xxhash64(F.array_sort(F.array_distinct(F.col(items)))).alias("sid"))
-    return keyed.join(per, "sid", "left").select(*keys, "kth_distance", "mean_distance")
+    rows = written(rows.sparkSession, rows.select(F.struct(*keys).alias("keys"), F.array_sort(F.array_distinct(items)).alias("s"),
+                                                   F.monotonically_increasing_id().alias("id")), "sets")
+    # The row itself is one of those at distance 0, so that the others follow it in the list.
+    others = F.slice(F.transform("near", lambda n: n["distance"]), 2, k)
+    near = nearest_to_sets(rows.select("id", "s"), k + 1).select("s", others.alias("others"))
+    total = F.aggregate("others", F.lit(0.0), lambda a, d: a + d)
+    return rows.join(near, "s", "left").select(
+        "keys.*", F.try_element_at("others", F.lit(-1)).alias("kth_distance"), F.when(F.size("others") > 0, total / F.size("others")).alias("mean_distance"))

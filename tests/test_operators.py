@@ -206,6 +206,14 @@ def test_knn_dice_matches_brute_force(spark):
         assert got[i][0] == pytest.approx(d[-1]) and got[i][1] == pytest.approx(sum(d) / k)
 
 
+def test_knn_dice_of_large_sets(spark):
+    from fleetpulse.operators.set_neighbours import knn_dice
+    sets = [list(range(n, n + 30)) for n in (0, 3, 9)]
+    df = spark.createDataFrame([(i, [str(x) for x in s]) for i, s in enumerate(sets)], "id int, active array<string>")
+    got = {r.id: (r.kth_distance, r.mean_distance) for r in knn_dice(df, "active", 2, ["id"]).collect()}
+    assert got == {0: pytest.approx((0.3, 0.2)), 1: pytest.approx((0.2, 0.15)), 2: pytest.approx((0.3, 0.25))}
+
+
 def test_embedding_views(spark):
     from fleetpulse.plans.clustering import CATEGORICAL, TARGETS, feature_views
     random.seed(9)
