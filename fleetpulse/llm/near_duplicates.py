@@ -1,15 +1,16 @@
-"""Near-duplicate documents: MinHash signatures joined by a multi-index Hamming search.
+"""Near-duplicate documents: MinHash signatures find most links, and a search by rare shingles all others.
 
 A document's set of word shingles becomes a signature of 8-bit MinHash values; the share of equal
 values estimates the Jaccard similarity.  The first values are cut into chunks, each of which may
 differ in one value: a chunk is indexed once for every value left out, so two signatures that differ
-in at most one value of any chunk meet in a bucket.  By the pigeonhole principle that holds for all
-pairs with fewer than two differences per chunk on average; the number of chunks is chosen so that
-it also holds for all but MISSED of the pairs at the similarity limit.
+in at most one value of any chunk meet in a bucket.  Each bucket proposes a spanning tree of its closest
+members, so that large groups of near copies are not paired off.
 
-Documents that meet are linked only after their whole shingle sets are compared.  Large groups of near
-copies are not paired off: each bucket first proposes a spanning tree of its closest members, and
-after these links only members of different components are compared.
+Signatures can miss a pair.  Two sets that are alike enough, though, also share one of their rarest shingles: with all
+shingles in one order, a set of n has to offer only the first n * (1 - similarity) + 1 (Chaudhuri et al. 2006).
+Documents that share such a shingle but no component yet are compared too, so no link between components is lost.
+
+Documents are linked only after their whole shingle sets are compared.
 """
 
 from __future__ import annotations
@@ -29,11 +30,16 @@ from fleetpulse.llm.written import written
 
 VALUES = 256
 CHUNK = 7
-#: Share of pairs at the similarity limit that may fail to meet, or look too different to compare.
+#: Share of pairs at the similarity limit that may fail to meet by signature, or look too different there.
 MISSED = 1e-4
 DEVIATIONS = 3.8
 #: Members of one bucket compared in one piece; larger buckets are split into blocks and pairs of blocks.
 BLOCK = 2048
+#: Bits that tell in short how two sets differ.
+BITS = 1024
+#: Documents in which frequent shingles are looked for, and the most that are put last in the order of shingles.
+#: They only keep buckets small: any order finds all pairs.
+SAMPLE, FREQUENT = 10_000, 20_000
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -64,13 +70,49 @@ def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[p
             yield ids.slice(start, end - start), list(shingle_sets(texts.slice(start, end - start), width))
 
 
-def _sign(width: int) -> Callable:
+def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """Shingles that several documents of a sample have in common, the rarest first."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _shingled(batches, width):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["shingle"])
+
+    sample = docs.sample(min(1.0, SAMPLE / max(docs.count(), 1)), seed=1).mapInArrow(listed, "shingle long")
+    often = sample.groupBy("shingle").count().where("count > 2").orderBy(F.desc("count"), "shingle").limit(FREQUENT).collect()
+    return np.array([r["shingle"] for r in reversed(often)], dtype=np.int64).view(np.uint64)
+
+
+def rarest(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's first shingles that any set alike enough has one of them among its own.
+
+    All shingles are in one order: by hash, then the frequent ones, given sorted by hash with their `order`.
+    """
+    count = len(shingles) * (100 - percent) // 100 + 1
+    place = np.searchsorted(frequent, shingles)
+    often = np.append(frequent, np.uint64(0))[place] == shingles
+    often &= place < len(frequent)
+    first = shingles[~often][:count]
+    if len(first) < count:
+        first = np.concatenate([first, shingles[often][np.argsort(order[place[often]])][:count - len(first)]])
+    return first
+
+
+def parities(shingles: np.ndarray) -> bytes:
+    """For each of BITS classes of shingles, whether the set has an odd number of them."""
+    return np.packbits(np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS) % 2 == 1).tobytes()
+
+
+def _sign(width: int, percent: int, frequent: np.ndarray) -> Callable:
+    order = np.argsort(frequent)
+    by_hash = frequent[order]
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _shingled(batches, width):
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.array([signature(s) if len(s) else None for s in sets], pa.binary())], names=["id", "n_shingles", "set_id", "signature"])
+                pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array([rarest(s, by_hash, order, percent).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                pa.array([parities(s) if len(s) else None for s in sets], pa.binary())], names=["id", "n_shingles", "set_id", "signature", "rarest", "parities"])
     return sign
 
 
@@ -130,42 +172,40 @@ def _trees(limit: int) -> Callable:
                 x, y, _ = spanning_tree(signatures[start:start + size])
                 a.append(x + start)
                 b.append(y + start)
-            yield _pairs(table, np.concatenate(a), np.concatenate(b), signatures, limit)
+            a, b = np.concatenate(a), np.concatenate(b)
+            near = np.count_nonzero(signatures[a] != signatures[b], axis=1) <= limit
+            yield _pairs(table, a[near], b[near])
     return trees
 
 
-def _crossings(limit: int) -> Callable:
-    """Proposes the pairs of a bucket within `limit` differences whose components differ.
+def _crossings(percent: int) -> Callable:
+    """Proposes the pairs of a bucket whose components differ, unless their sets cannot be alike enough.
 
-    A pair that shares several buckets is proposed in the first: the first chunk with at most one
-    difference, indexed without the value that differs.
+    Each shingle that only one of two sets has changes one parity, so the sets differ in at least as many shingles as parities.
     """
     def crossings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in _whole_buckets(batches):
-            signatures = _signatures(table)
-            component, slot, block = (table[c].to_numpy() for c in ("component", "slot", "block"))
+            parity = np.frombuffer(b"".join(table["parities"].to_pylist()), dtype=np.uint64).reshape(len(table), -1)
+            component, size, block = (table[c].to_numpy() for c in ("component", "n_shingles", "block"))
             apart = (table["block_a"].to_numpy() != table["block_b"].to_numpy())
             bucket_end = np.repeat(np.append(starts[1:], len(table)), np.diff(np.append(starts, len(table))))
             rows, step = np.arange(len(table)), 1
             while len(rows := rows[rows + step < bucket_end[rows]]):
                 a, b = rows, rows + step
                 use = (component[a] != component[b]) & (~apart[a] | (block[a] != block[b]))
+                use &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
                 a, b = a[use], b[use]
-                if len(a):
-                    differ = signatures[a] != signatures[b]
-                    chunked = differ[:, :VALUES // CHUNK * CHUNK].reshape(len(a), -1, CHUNK)
-                    first = np.argmax(chunked.sum(axis=2) <= 1, axis=1)
-                    use = first * CHUNK + np.argmax(chunked[np.arange(len(a)), first], axis=1) == slot[a]
-                    if use.any():
-                        yield _pairs(table, a[use], b[use], signatures, limit)
+                differ = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+                use = (100 + percent) * differ <= (100 - percent) * (size[a] + size[b])
+                if use.any():
+                    yield _pairs(table, a[use], b[use])
                 step += 1
     return crossings
 
 
-def _pairs(table: pa.Table, a: np.ndarray, b: np.ndarray, signatures: np.ndarray, limit: int) -> pa.RecordBatch:
-    near = np.count_nonzero(signatures[a] != signatures[b], axis=1) <= limit
+def _pairs(table: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     ids = table["id"].to_numpy()
-    a, b = ids[a[near]], ids[b[near]]
+    a, b = ids[a], ids[b]
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
@@ -191,43 +231,44 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
     document.  A row with a null id belongs to the component of an equal text, or is alone and kept.
     """
     spark = docs.sparkSession
-    limit, chunks = most_differences(similarity), chunks_for(similarity)
+    limit, chunks, percent = most_differences(similarity), chunks_for(similarity), round(similarity * 100)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = written(spark, docs.mapInArrow(_sign(width), "id long, n_shingles long, set_id binary, signature binary"), "signatures")
+    signed = written(spark, docs.mapInArrow(
+        _sign(width, percent, frequent_shingles(docs, width)),
+        "id long, n_shingles long, set_id binary, signature binary, rarest array<long>, parities binary"), "signatures")
     # Equal sets need no comparison: the smallest id stands for all of them.
-    sets = written(spark, signed.where("set_id is not null").groupBy("set_id", "signature").agg(F.min("id").alias("id")), "distinct-sets")
+    content = ["set_id", "signature", "n_shingles", "rarest", "parities"]
+    sets = written(spark, signed.where("set_id is not null").groupBy(*content).agg(F.min("id").alias("id")), "distinct-sets")
 
-    byte = [F.substring("signature", k + 1, 1) for k in range(chunks * CHUNK)]
-    keys = [F.xxhash64(F.lit(c * CHUNK + out), *(byte[c * CHUNK + k] for k in range(CHUNK) if k != out)) for c in range(chunks) for out in range(CHUNK)]
-    index = sets.where("id is not null").select("id", F.posexplode(F.array(*keys)).alias("slot", "key"))
-    shared = index.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    members = (index.join(shared, "key").withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("id"), "blocks"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("id", "slot", "key", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"))
-               .join(sets.select("id", "signature"), "id"))
-    members = written(spark, members, "bucket-members")
-
-    def propose(rows: DataFrame, how: Callable) -> DataFrame:
+    def propose(index: DataFrame, shared: DataFrame, members: DataFrame, how: Callable) -> DataFrame:
+        """Pairs among the members (id, ...) that have a key (id, key) in common, of those keys that are `shared` (key, members)."""
         bucket = ["key", "block_a", "block_b"]
+        rows = (index.join(shared, "key").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn("block", F.pmod(F.hash("id"), "blocks"))
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                .select("id", "key", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b")).join(members, "id"))
         return written(spark, rows.repartition(*bucket).sortWithinPartitions(*bucket, "id").mapInArrow(how, "a long, b long").where("a != b").distinct(), "near-pairs")
 
-    near = propose(members, _trees(limit))
-    involved = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    whole = written(spark, docs.join(involved, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary"), "near-sets")
-
     def confirm(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        whole = written(spark, docs.join(involved, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary"), "near-sets")
         a, b = (whole.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-        return written(spark, pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(_compare(round(similarity * 100)), "a long, b long"), "links")
+        return written(spark, pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(_compare(percent), "a long, b long"), "links")
+
+    byte = [F.substring("signature", k + 1, 1) for k in range(chunks * CHUNK)]
+    keys = [F.xxhash64(F.lit(c * CHUNK + out), *(byte[c * CHUNK + k] for k in range(CHUNK) if k != out)) for c in range(chunks) for out in range(CHUNK)]
+    index = sets.where("id is not null").select("id", F.explode(F.array(*keys)).alias("key"))
+    shared = index.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    known = connected_components(confirm(propose(index, shared, sets.select("id", "signature"), _trees(limit))))
 
-    links = confirm(near)
-    known = connected_components(links)
-    labelled = members.join(known.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = confirm(propose(labelled, _crossings(limit)))
+    members = written(spark, sets.where("id is not null").join(known.withColumnRenamed("node", "id"), "id", "left")
+                      .select("id", "n_shingles", "rarest", "parities", F.coalesce("component", "id").alias("component")), "labelled-sets")
+    index = members.select("id", "component", F.explode("rarest").alias("key"))
+    shared = index.groupBy("key").agg(F.count("*").alias("members"), (F.min("component") < F.max("component")).alias("apart")).where("apart").drop("apart")
+    more = confirm(propose(index.drop("component"), shared, members.drop("rarest"), _crossings(percent)))
     final = connected_components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
     of_set = (sets.join(final.withColumnRenamed("node", "id"), "id", "left")
               .select("set_id", F.coalesce("component", "id").alias("component_id")))
-    return (signed.drop("signature").join(of_set, "set_id", "left")
+    return (signed.select("id", "n_shingles", "set_id").join(of_set, "set_id", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id"))))
 

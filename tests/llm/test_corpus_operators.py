@@ -101,6 +101,15 @@ def test_near_duplicates(docs, rows):
         assert (found[a].n_shingles, found[a].component_id, found[a].kept) == (len(x), min(linked), a == min(linked))
 
 
+def test_near_duplicates_link_pairs_that_signatures_miss(spark):
+    # Made-up words whose signatures differ far more than those of other pairs with 37 of 43 shingles in common.
+    rng = random.Random(20603)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(44)]
+    other = words[3:] + [f"v{rng.randrange(10**6)}" for _ in range(3)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string"), 0.85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1}
+
+
 def test_near_duplicates_follow_chains(spark):
     # Each text shifts one word further along the same prose: only neighbours are alike enough.
     words = prose(9, 400)
