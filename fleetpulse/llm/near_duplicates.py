@@ -96,9 +96,15 @@ def rarest(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray, percen
     return first
 
 
-def parities(shingles: np.ndarray) -> bytes:
-    """For each of BITS classes of shingles, whether the set has an odd number of them."""
-    return np.packbits(np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS) % 2 == 1).tobytes()
+def parities(shingles: np.ndarray, classes: int = BITS) -> bytes:
+    """For each of some classes of shingles, whether the set has an odd number of them."""
+    return np.packbits(np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes) % 2 == 1).tobytes()
+
+
+def fine_parities(shingles: np.ndarray) -> bytes | None:
+    """Parities of at least as many classes as shingles, since few classes tell large sets apart badly; null where BITS are enough."""
+    classes = 1 << (len(shingles) - 1).bit_length()
+    return parities(shingles, classes) if classes > BITS else None
 
 
 def _sign(width: int, percent: int, frequent: np.ndarray) -> Callable:
@@ -112,7 +118,8 @@ def _sign(width: int, percent: int, frequent: np.ndarray) -> Callable:
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                 pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([rarest(s, by_hash, order, percent).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                pa.array([parities(s) if len(s) else None for s in sets], pa.binary())], names=["id", "n_shingles", "set_id", "signature", "rarest", "parities"])
+                pa.array([parities(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array([fine_parities(s) if len(s) else None for s in sets], pa.binary())], names=["id", "n_shingles", "set_id", "signature", "rarest", "parities", "fine"])
     return sign
 
 
@@ -203,6 +210,23 @@ def _crossings(percent: int) -> Callable:
     return crossings
 
 
+def alike_by_parities(a: bytes, b: bytes, shingles: int, percent: int) -> bool:
+    """Whether two sets, of so many shingles in all, can be alike enough; the longer parities are folded to the classes of the shorter."""
+    shorter = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(p, np.uint8).reshape(-1, shorter), axis=0) for p in (a, b))
+    return (100 + percent) * int(np.bitwise_count(a ^ b).sum(dtype=np.int64)) <= (100 - percent) * shingles
+
+
+def _possible(percent: int) -> Callable:
+    """Drops pairs of large sets whose fine parities differ too much."""
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, sizes = (batch[c].to_pylist() for c in ("fine_a", "fine_b", "shingles"))
+            kept = [x is None or y is None or alike_by_parities(x, y, n, percent) for x, y, n in zip(a, b, sizes, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+    return possible
+
+
 def _pairs(table: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     ids = table["id"].to_numpy()
     a, b = ids[a], ids[b]
@@ -235,10 +259,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = written(spark, docs.mapInArrow(
         _sign(width, percent, frequent_shingles(docs, width)),
-        "id long, n_shingles long, set_id binary, signature binary, rarest array<long>, parities binary"), "signatures")
+        "id long, n_shingles long, set_id binary, signature binary, rarest array<long>, parities binary, fine binary")
+        .withColumn("row", F.monotonically_increasing_id()), "signatures")
     # Equal sets need no comparison: the smallest id stands for all of them.
-    content = ["set_id", "signature", "n_shingles", "rarest", "parities"]
-    sets = written(spark, signed.where("set_id is not null").groupBy(*content).agg(F.min("id").alias("id")), "distinct-sets")
+    first = written(spark, signed.where("set_id is not null and id is not null").groupBy("set_id").agg(F.min(F.struct("id", "row")).alias("first"))
+                    .select("set_id", "first.*"), "distinct-sets")
+    # Not written again: each step reads the few columns that it needs.
+    sets = signed.join(first.select("row"), "row", "left_semi")
 
     def propose(index: DataFrame, shared: DataFrame, members: DataFrame, how: Callable) -> DataFrame:
         """Pairs among the members (id, ...) that have a key (id, key) in common, of those keys that are `shared` (key, members)."""
@@ -248,6 +275,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
                 .select("id", "key", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b")).join(members, "id"))
         return written(spark, rows.repartition(*bucket).sortWithinPartitions(*bucket, "id").mapInArrow(how, "a long, b long").where("a != b").distinct(), "near-pairs")
 
+    def possible(pairs: DataFrame) -> DataFrame:
+        """The pairs without those of large sets that cannot be alike enough, so that few large sets are sent around."""
+        a, b = (sets.where("fine is not null").select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("fine").alias(f"fine_{c}")) for c in "ab")
+        both = pairs.join(a, "a", "left").join(b, "b", "left").select("a", "b", "fine_a", "fine_b", (F.col("n_a") + F.col("n_b")).alias("shingles"))
+        return written(spark, both.mapInArrow(_possible(percent), "a long, b long").distinct(), "possible-pairs")
+
     def confirm(pairs: DataFrame) -> DataFrame:
         involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         whole = written(spark, docs.join(involved, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary"), "near-sets")
@@ -256,17 +289,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
 
     byte = [F.substring("signature", k + 1, 1) for k in range(chunks * CHUNK)]
     keys = [F.xxhash64(F.lit(c * CHUNK + out), *(byte[c * CHUNK + k] for k in range(CHUNK) if k != out)) for c in range(chunks) for out in range(CHUNK)]
-    index = sets.where("id is not null").select("id", F.explode(F.array(*keys)).alias("key"))
+    index = sets.select("id", F.explode(F.array(*keys)).alias("key"))
     shared = index.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    known = connected_components(confirm(propose(index, shared, sets.select("id", "signature"), _trees(limit))))
-
-    members = written(spark, sets.where("id is not null").join(known.withColumnRenamed("node", "id"), "id", "left")
-                      .select("id", "n_shingles", "rarest", "parities", F.coalesce("component", "id").alias("component")), "labelled-sets")
-    index = members.select("id", "component", F.explode("rarest").alias("key"))
-    shared = index.groupBy("key").agg(F.count("*").alias("members"), (F.min("component") < F.max("component")).alias("apart")).where("apart").drop("apart")
-    more = confirm(propose(index.drop("component"), shared, members.drop("rarest"), _crossings(percent)))
+    known = written(spark, connected_components(confirm(propose(index, shared, sets.select("id", "signature"), _trees(limit)))), "components")
+
+    component = F.coalesce("component", "id").alias("component")
+    labelled = sets.join(known.withColumnRenamed("node", "id"), "id", "left")
+    shared = (labelled.select(component, F.explode("rarest").alias("key")).groupBy("key")
+              .agg(F.count("*").alias("members"), (F.min("component") < F.max("component")).alias("apart")).where("apart").drop("apart"))
+    more = confirm(possible(propose(sets.select("id", F.explode("rarest").alias("key")), shared,
+                                    labelled.select("id", "n_shingles", "parities", component), _crossings(percent))))
     final = connected_components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
-    of_set = (sets.join(final.withColumnRenamed("node", "id"), "id", "left")
+    of_set = (first.join(final.withColumnRenamed("node", "id"), "id", "left")
               .select("set_id", F.coalesce("component", "id").alias("component_id")))
     return (signed.select("id", "n_shingles", "set_id").join(of_set, "set_id", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

@@ -110,6 +110,19 @@ def test_near_duplicates_link_pairs_that_signatures_miss(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1}
 
 
+def test_large_sets_are_told_apart_without_comparing_them():
+    import numpy as np
+    shingles = np.random.default_rng(7).integers(0, 2**63, 20_000, dtype=np.uint64)
+    one = np.sort(shingles[:5000])
+    def alike(other, tell=near_duplicates.fine_parities):
+        return near_duplicates.alike_by_parities(tell(one), tell(other), len(one) + len(other), 85)
+    # 4700 of 5300 shingles in common, 4300 of 5000 with a set of fewer classes, then none and half of them.
+    assert alike(np.sort(shingles[300:5300])) and alike(one[:4300])
+    assert alike(shingles[10_000:15_000], near_duplicates.parities)
+    assert not alike(shingles[10_000:15_000]) and not alike(shingles[2500:7500])
+    assert near_duplicates.alike_by_parities(near_duplicates.fine_parities(shingles[:4096]), near_duplicates.fine_parities(shingles[:4097]), 8193, 85)
+
+
 def test_near_duplicates_follow_chains(spark):
     # Each text shifts one word further along the same prose: only neighbours are alike enough.
     words = prose(9, 400)
