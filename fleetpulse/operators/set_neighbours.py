@@ -20,5 +20,5 @@ def knn_dice(rows: DataFrame, items: str, k: int, keys: list[str]) -> DataFrame:
     others = F.slice(F.transform("near", lambda n: n["distance"]), 2, k)
     near = nearest_to_sets(rows.select("id", "s"), k + 1).select("s", others.alias("others"))
     total = F.aggregate("others", F.lit(0.0), lambda a, d: a + d)
-    return rows.join(near, "s", "left").select(
+    return rows.join(near.hint("merge"), "s", "left").select(
         "keys.*", F.try_element_at("others", F.lit(-1)).alias("kth_distance"), F.when(F.size("others") > 0, total / F.size("others")).alias("mean_distance"))
