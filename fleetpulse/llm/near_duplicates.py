@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.components import connected_components
@@ -245,6 +245,16 @@ def _compare(percent: int) -> Callable:
     return compare
 
 
+def shared_keys(index: DataFrame, apart: str) -> DataFrame:
+    """The entries of an index whose key has entries that differ in the column `apart`, with the key's number of `members`.
+
+    They are counted where they lie, so that the index, by far the largest table of the search, is sent around only once.
+    """
+    of_key = Window.partitionBy("key")
+    counted = index.withColumns({"members": F.count("*").over(of_key), "first": F.min(apart).over(of_key), "last": F.max(apart).over(of_key)})
+    return counted.where("first < last").drop("first", "last")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: the id, n_shingles, component_id and kept (the id is its component's smallest).
 
@@ -267,10 +277,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
     # Not written again: each step reads the few columns that it needs.
     sets = signed.join(first.select("row"), "row", "left_semi")
 
-    def propose(index: DataFrame, shared: DataFrame, members: DataFrame, how: Callable) -> DataFrame:
-        """Pairs among the members (id, ...) that have a key (id, key) in common, of those keys that are `shared` (key, members)."""
+    def propose(shared: DataFrame, members: DataFrame, how: Callable) -> DataFrame:
+        """Pairs among the members (id, ...) that have a key in common, of those keys that are `shared` (id, key, members)."""
         bucket = ["key", "block_a", "block_b"]
-        rows = (index.join(shared, "key").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn("block", F.pmod(F.hash("id"), "blocks"))
+        rows = (shared.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn("block", F.pmod(F.hash("id"), "blocks"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select("id", "key", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b")).join(members, "id"))
         return written(spark, rows.repartition(*bucket).sortWithinPartitions(*bucket, "id").mapInArrow(how, "a long, b long").where("a != b").distinct(), "near-pairs")
@@ -290,15 +300,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
     byte = [F.substring("signature", k + 1, 1) for k in range(chunks * CHUNK)]
     keys = [F.xxhash64(F.lit(c * CHUNK + out), *(byte[c * CHUNK + k] for k in range(CHUNK) if k != out)) for c in range(chunks) for out in range(CHUNK)]
     index = sets.select("id", F.explode(F.array(*keys)).alias("key"))
-    shared = index.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    known = written(spark, connected_components(confirm(propose(index, shared, sets.select("id", "signature"), _trees(limit)))), "components")
+    known = written(spark, connected_components(confirm(propose(shared_keys(index, "id"), sets.select("id", "signature"), _trees(limit)))), "components")
 
     component = F.coalesce("component", "id").alias("component")
     labelled = sets.join(known.withColumnRenamed("node", "id"), "id", "left")
-    shared = (labelled.select(component, F.explode("rarest").alias("key")).groupBy("key")
-              .agg(F.count("*").alias("members"), (F.min("component") < F.max("component")).alias("apart")).where("apart").drop("apart"))
-    more = confirm(possible(propose(sets.select("id", F.explode("rarest").alias("key")), shared,
-                                    labelled.select("id", "n_shingles", "parities", component), _crossings(percent))))
+    index = labelled.select("id", component, F.explode("rarest").alias("key"))
+    more = confirm(possible(propose(shared_keys(index, "component"), labelled.select("id", "n_shingles", "parities", component), _crossings(percent))))
     final = connected_components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
     of_set = (first.join(final.withColumnRenamed("node", "id"), "id", "left")
               .select("set_id", F.coalesce("component", "id").alias("component_id")))

@@ -123,6 +123,15 @@ def test_large_sets_are_told_apart_without_comparing_them():
     assert near_duplicates.alike_by_parities(near_duplicates.fine_parities(shingles[:4096]), near_duplicates.fine_parities(shingles[:4097]), 8193, 85)
 
 
+def test_shared_keys_send_the_index_around_once(spark):
+    index = spark.createDataFrame([(1, 1, 7), (2, 1, 7), (3, 3, 7), (4, 4, 8), (5, 5, 9), (6, 5, 9)], "id long, component long, key long")
+    found = near_duplicates.shared_keys(index, "component")
+    assert sorted(map(tuple, found.select("id", "key", "members").collect())) == [(1, 7, 3), (2, 7, 3), (3, 7, 3)]
+    assert sorted(r.id for r in near_duplicates.shared_keys(index, "id").collect()) == [1, 2, 3, 5, 6]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_near_duplicates_follow_chains(spark):
     # Each text shifts one word further along the same prose: only neighbours are alike enough.
     words = prose(9, 400)
