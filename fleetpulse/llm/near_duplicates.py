@@ -9,6 +9,8 @@ members, so that large groups of near copies are not paired off.
 Signatures can miss a pair.  Two sets that are alike enough, though, also share one of their rarest shingles: with all
 shingles in one order, a set of n has to offer only the first n * (1 - similarity) + 1 (Chaudhuri et al. 2006).
 Documents that share such a shingle but no component yet are compared too, so no link between components is lost.
+Large sets are searched in parts, as they share some shingle with most others: of two sets that are alike enough, so is at
+least one pair of parts.
 
 Documents are linked only after their whole shingle sets are compared.
 """
@@ -37,6 +39,8 @@ DEVIATIONS = 3.8
 BLOCK = 2048
 #: Bits that tell in short how two sets differ.
 BITS = 1024
+#: Shingles from which a set is searched in parts: with more in one part, BITS tell unlike sets apart badly.
+PART = 2048
 #: Documents in which frequent shingles are looked for, and the most that are put last in the order of shingles.
 #: They only keep buckets small: any order finds all pairs.
 SAMPLE, FREQUENT = 10_000, 20_000
@@ -96,6 +100,24 @@ def rarest(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray, percen
     return first
 
 
+def part_count(size: int) -> int:
+    """Parts that a set of this size is cut into: a power of two, so that each has about half of PART to PART shingles."""
+    return 1 << (size // PART).bit_length()
+
+
+def parts_of(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """A set's parts by hash, each with its number; parts with one number hold the same shingles of all.
+
+    The differences of two sets are those of their parts, so not all parts can differ by a larger share than the sets do.
+    A set that is alike enough may be smaller and have fewer parts, so this one is also cut into as few.
+    """
+    count = part_count(len(shingles) * percent // 100)
+    while count <= part_count(len(shingles)):
+        part = shingles >> np.uint64(20) & np.uint64(count - 1)
+        yield from ((count + k, of_part) for k in range(count) if len(of_part := shingles[part == k]))
+        count *= 2
+
+
 def parities(shingles: np.ndarray, classes: int = BITS) -> bytes:
     """For each of some classes of shingles, whether the set has an odd number of them."""
     return np.packbits(np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes) % 2 == 1).tobytes()
@@ -111,15 +133,22 @@ def _sign(width: int, percent: int, frequent: np.ndarray) -> Callable:
     order = np.argsort(frequent)
     by_hash = frequent[order]
 
+    def listed(sets: list[np.ndarray]) -> pa.Array:
+        found = [list(parts_of(s, percent)) for s in sets]
+        parts = [p for of_set in found for p in of_set]
+        # The number is added to the keys, so that parts of different numbers do not meet.
+        keys = [(rarest(s, by_hash, order, percent) + np.uint64(number)).view(np.int64) for number, s in parts]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.StructArray.from_arrays([
+            pa.array([number for number, _ in parts], pa.int64()), pa.array([len(s) for _, s in parts], pa.int64()),
+            pa.array([parities(s) for _, s in parts], pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["part", "size", "parities", "rarest"]))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _shingled(batches, width):
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                 pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
-                pa.array([rarest(s, by_hash, order, percent).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                pa.array([parities(s) if len(s) else None for s in sets], pa.binary()),
-                pa.array([fine_parities(s) if len(s) else None for s in sets], pa.binary())], names=["id", "n_shingles", "set_id", "signature", "rarest", "parities", "fine"])
+                listed(sets), pa.array([fine_parities(s) if len(s) else None for s in sets], pa.binary())], names=["id", "n_shingles", "set_id", "signature", "parts", "fine"])
     return sign
 
 
@@ -186,14 +215,14 @@ def _trees(limit: int) -> Callable:
 
 
 def _crossings(percent: int) -> Callable:
-    """Proposes the pairs of a bucket whose components differ, unless their sets cannot be alike enough.
+    """Proposes the pairs of a bucket whose components differ, unless their parts cannot be alike enough.
 
     Each shingle that only one of two sets has changes one parity, so the sets differ in at least as many shingles as parities.
     """
     def crossings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in _whole_buckets(batches):
             parity = np.frombuffer(b"".join(table["parities"].to_pylist()), dtype=np.uint64).reshape(len(table), -1)
-            component, size, block = (table[c].to_numpy() for c in ("component", "n_shingles", "block"))
+            component, size, block = (table[c].to_numpy() for c in ("component", "size", "block"))
             apart = (table["block_a"].to_numpy() != table["block_b"].to_numpy())
             bucket_end = np.repeat(np.append(starts[1:], len(table)), np.diff(np.append(starts, len(table))))
             rows, step = np.arange(len(table)), 1
@@ -269,7 +298,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = written(spark, docs.mapInArrow(
         _sign(width, percent, frequent_shingles(docs, width)),
-        "id long, n_shingles long, set_id binary, signature binary, rarest array<long>, parities binary, fine binary")
+        "id long, n_shingles long, set_id binary, signature binary, parts array<struct<part: long, size: long, parities: binary, rarest: array<long>>>, fine binary")
         .withColumn("row", F.monotonically_increasing_id()), "signatures")
     # Equal sets need no comparison: the smallest id stands for all of them.
     first = written(spark, signed.where("set_id is not null and id is not null").groupBy("set_id").agg(F.min(F.struct("id", "row")).alias("first"))
@@ -277,12 +306,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
     # Not written again: each step reads the few columns that it needs.
     sets = signed.join(first.select("row"), "row", "left_semi")
 
-    def propose(shared: DataFrame, members: DataFrame, how: Callable) -> DataFrame:
-        """Pairs among the members (id, ...) that have a key in common, of those keys that are `shared` (id, key, members)."""
+    def propose(shared: DataFrame, members: DataFrame, how: Callable, on: list[str]) -> DataFrame:
+        """Pairs among the members (id, ...) that have a key in common, of those keys that are `shared` (id, key, members); both have the columns `on`."""
         bucket = ["key", "block_a", "block_b"]
         rows = (shared.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn("block", F.pmod(F.hash("id"), "blocks"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .select("id", "key", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b")).join(members, "id"))
+                .select(*on, "key", "block", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b")).join(members, on))
         return written(spark, rows.repartition(*bucket).sortWithinPartitions(*bucket, "id").mapInArrow(how, "a long, b long").where("a != b").distinct(), "near-pairs")
 
     def possible(pairs: DataFrame) -> DataFrame:
@@ -300,12 +329,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
     byte = [F.substring("signature", k + 1, 1) for k in range(chunks * CHUNK)]
     keys = [F.xxhash64(F.lit(c * CHUNK + out), *(byte[c * CHUNK + k] for k in range(CHUNK) if k != out)) for c in range(chunks) for out in range(CHUNK)]
     index = sets.select("id", F.explode(F.array(*keys)).alias("key"))
-    known = written(spark, connected_components(confirm(propose(shared_keys(index, "id"), sets.select("id", "signature"), _trees(limit)))), "components")
+    known = written(spark, connected_components(confirm(propose(shared_keys(index, "id"), sets.select("id", "signature"), _trees(limit), ["id"]))), "components")
 
-    component = F.coalesce("component", "id").alias("component")
-    labelled = sets.join(known.withColumnRenamed("node", "id"), "id", "left")
-    index = labelled.select("id", component, F.explode("rarest").alias("key"))
-    more = confirm(possible(propose(shared_keys(index, "component"), labelled.select("id", "n_shingles", "parities", component), _crossings(percent))))
+    parts = (sets.join(known.withColumnRenamed("node", "id"), "id", "left")
+             .select("id", F.coalesce("component", "id").alias("component"), F.explode("parts").alias("of")).select("id", "component", "of.*"))
+    index = parts.select("id", "part", "component", F.explode("rarest").alias("key"))
+    more = confirm(possible(propose(shared_keys(index, "component"), parts.drop("rarest"), _crossings(percent), ["id", "part"])))
     final = connected_components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
     of_set = (first.join(final.withColumnRenamed("node", "id"), "id", "left")
               .select("set_id", F.coalesce("component", "id").alias("component_id")))

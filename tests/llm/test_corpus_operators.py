@@ -10,6 +10,7 @@ import re
 import struct
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -70,7 +71,6 @@ def test_token_store_round_trip(spark, docs, rows):
 
 
 def test_grammar_decodes_any_stretch():
-    import numpy as np
     ids = np.array([random.Random(k // 7 % 5).randrange(50) for k in range(9000)], dtype=np.uint32)
     grammar = token_store.compress(ids)
     assert len(grammar) < ids.nbytes
@@ -111,7 +111,6 @@ def test_near_duplicates_link_pairs_that_signatures_miss(spark):
 
 
 def test_large_sets_are_told_apart_without_comparing_them():
-    import numpy as np
     shingles = np.random.default_rng(7).integers(0, 2**63, 20_000, dtype=np.uint64)
     one = np.sort(shingles[:5000])
     def alike(other, tell=near_duplicates.fine_parities):
@@ -132,6 +131,25 @@ def test_shared_keys_send_the_index_around_once(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_of_sets_alike_enough_some_parts_are_too():
+    rng = np.random.default_rng(4)
+    for size in (100, 2047, 2100, 2400, 4500, 30_000):
+        both = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        one, other = both[:-(-len(both) * 93 // 100)], both[len(both) * 8 // 100:]
+        assert 100 * (len(one) + len(other) - len(both)) >= 85 * len(both)
+        for a, b in ((one, other), (one, both), (both, other)):
+            a, b = (dict(near_duplicates.parts_of(s, 85)) for s in (a, b))
+            assert any(100 * len(np.intersect1d(a[k], b[k])) >= 85 * len(np.union1d(a[k], b[k])) for k in a.keys() & b.keys())
+
+
+def test_parities_of_parts_tell_large_sets_apart():
+    rng = np.random.default_rng(5)
+    one, other = (dict(near_duplicates.parts_of(np.unique(rng.integers(0, 2**63, 20_000, dtype=np.uint64)), 85)) for _ in range(2))
+    tell = near_duplicates.parities
+    assert one.keys() == other.keys()
+    assert not any(near_duplicates.alike_by_parities(tell(one[k]), tell(other[k]), len(one[k]) + len(other[k]), 85) for k in one)
+
+
 def test_near_duplicates_follow_chains(spark):
     # Each text shifts one word further along the same prose: only neighbours are alike enough.
     words = prose(9, 400)
