@@ -133,14 +133,16 @@ def _sign(width: int, percent: int, frequent: np.ndarray) -> Callable:
     order = np.argsort(frequent)
     by_hash = frequent[order]
 
-    def listed(sets: list[np.ndarray]) -> pa.Array:
+    def listed(sets: list[np.ndarray]) -> tuple[pa.Array, pa.Array]:
+        """The keys and the parities of each set's parts, in columns of their own as no step needs both."""
         found = [list(parts_of(s, percent)) for s in sets]
         parts = [p for of_set in found for p in of_set]
         # The number is added to the keys, so that parts of different numbers do not meet.
         keys = [(rarest(s, by_hash, order, percent) + np.uint64(number)).view(np.int64) for number, s in parts]
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.StructArray.from_arrays([
-            pa.array([number for number, _ in parts], pa.int64()), pa.array([len(s) for _, s in parts], pa.int64()),
-            pa.array([parities(s) for _, s in parts], pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["part", "size", "parities", "rarest"]))
+        ends, number = pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array([number for number, _ in parts], pa.int64())
+        size, parity = pa.array([len(s) for _, s in parts], pa.int64()), pa.array([parities(s) for _, s in parts], pa.binary())
+        return (pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([number, pa.array(keys, pa.list_(pa.int64()))], names=["part", "keys"])),
+                pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([number, size, parity], names=["part", "size", "parities"])))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _shingled(batches, width):
@@ -148,7 +150,7 @@ def _sign(width: int, percent: int, frequent: np.ndarray) -> Callable:
                 ids, pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                 pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
-                listed(sets), pa.array([fine_parities(s) if len(s) else None for s in sets], pa.binary())], names=["id", "n_shingles", "set_id", "signature", "parts", "fine"])
+                *listed(sets), pa.array([fine_parities(s) if len(s) else None for s in sets], pa.binary())], names=["id", "n_shingles", "set_id", "signature", "rarest", "parities", "fine"])
     return sign
 
 
@@ -298,7 +300,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = written(spark, docs.mapInArrow(
         _sign(width, percent, frequent_shingles(docs, width)),
-        "id long, n_shingles long, set_id binary, signature binary, parts array<struct<part: long, size: long, parities: binary, rarest: array<long>>>, fine binary")
+        "id long, n_shingles long, set_id binary, signature binary, rarest array<struct<part: long, keys: array<long>>>, "
+        "parities array<struct<part: long, size: long, parities: binary>>, fine binary")
         .withColumn("row", F.monotonically_increasing_id()), "signatures")
     # Equal sets need no comparison: the smallest id stands for all of them.
     first = written(spark, signed.where("set_id is not null and id is not null").groupBy("set_id").agg(F.min(F.struct("id", "row")).alias("first"))
@@ -328,13 +331,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, id
 
     byte = [F.substring("signature", k + 1, 1) for k in range(chunks * CHUNK)]
     keys = [F.xxhash64(F.lit(c * CHUNK + out), *(byte[c * CHUNK + k] for k in range(CHUNK) if k != out)) for c in range(chunks) for out in range(CHUNK)]
-    index = sets.select("id", F.explode(F.array(*keys)).alias("key"))
+    # Only the bytes that the keys are made of are sent around.
+    start = signed.select("row", "id", F.substring("signature", 1, chunks * CHUNK).alias("signature")).join(first.select("row"), "row", "left_semi")
+    index = start.select("id", F.explode(F.array(*keys)).alias("key"))
     known = written(spark, connected_components(confirm(propose(shared_keys(index, "id"), sets.select("id", "signature"), _trees(limit), ["id"]))), "components")
 
-    parts = (sets.join(known.withColumnRenamed("node", "id"), "id", "left")
-             .select("id", F.coalesce("component", "id").alias("component"), F.explode("parts").alias("of")).select("id", "component", "of.*"))
-    index = parts.select("id", "part", "component", F.explode("rarest").alias("key"))
-    more = confirm(possible(propose(shared_keys(index, "component"), parts.drop("rarest"), _crossings(percent), ["id", "part"])))
+
+    def parts(column: str) -> DataFrame:
+        return (sets.select("id", column).join(known.withColumnRenamed("node", "id"), "id", "left")
+                .select("id", F.coalesce("component", "id").alias("component"), F.explode(column).alias("of")).select("id", "component", "of.*"))
+
+    index = parts("rarest").select("id", "part", "component", F.explode("keys").alias("key"))
+    more = confirm(possible(propose(shared_keys(index, "component"), parts("parities"), _crossings(percent), ["id", "part"])))
     final = connected_components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
     of_set = (first.join(final.withColumnRenamed("node", "id"), "id", "left")
               .select("set_id", F.coalesce("component", "id").alias("component_id")))
